@@ -18,6 +18,18 @@ def _struct(cols: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def keep_where(df: DataFrame, condition: Column, cols: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, with ``cols``.
+
+    The rows pass through a generator instead of a filter. A filter over
+    decoded columns would be pushed below the projections that decode them
+    and re-evaluate the whole decoding in the scan; a generator keeps the
+    test where it is, so each record is parsed once.
+    """
+    kept = F.when(condition, F.array(F.struct(*[F.col(c) for c in cols])))
+    return df.select(F.inline(kept))
+
+
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str],
              cols: Sequence[str]) -> DataFrame:
     """Per key, the columns of the row with the smallest ``order`` tuple.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions import json as J
 from lastmile.functions.time import ORDER_TIME_FORMAT, format_utc, parse_wire_time
-from lastmile.operators.common import ORDER_ARRIVAL, first_by
+from lastmile.operators.common import ORDER_ARRIVAL, first_by, keep_where
 from lastmile.schemas import ORDER_LINES_DDL
 
 DECODED_COLUMNS = ["msg_partition", "msg_offset", "order_id", "zipcode", "items", "order_ts"]
@@ -87,24 +87,25 @@ def decode_orders(feed: DataFrame) -> DataFrame:
                     .otherwise(F.lit("message is not a JSON object")))
               .when(F.col("_order_ts").isNull(), F.lit("timestamp is missing or not an ISO time"))
               .when(~F.col("_items_ok"), F.lit("item_id is not an array of integer lines")))
-    valid = reason.isNull()
+    judged = checked.select("*", reason.alias("reject_reason"))
+    valid = F.col("reject_reason").isNull()
     items = F.when(valid, F.col("_typed"))
-    return checked.select(
+    return judged.select(
         "msg_partition", "msg_offset", "msg_ts", "msg_value", "raw_json",
         F.when(valid, F.col("_order_id")).alias("order_id"),
         F.when(valid, J.as_string(F.col("_zc"))).alias("zipcode"),
         items.alias("items"),
         F.when(valid, F.col("_order_ts")).alias("order_ts"),
         F.when(valid, F.coalesce(F.size(items), F.lit(0))).cast("int").alias("line_count"),
-        reason.alias("reject_reason"),
+        "reject_reason",
         valid.alias("valid"))
 
 
 def valid_orders(feed: DataFrame) -> DataFrame:
     """Valid records with their arrival time, typed fields and line count."""
-    return (decode_orders(feed).where("valid")
-            .select("msg_partition", "msg_offset", "msg_ts", "msg_value", "order_id",
-                    "zipcode", "items", "order_ts", "line_count"))
+    return keep_where(decode_orders(feed), F.col("valid"),
+                      ["msg_partition", "msg_offset", "msg_ts", "msg_value", "order_id",
+                       "zipcode", "items", "order_ts", "line_count"])
 
 
 def order_decode(feed: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile.functions import json as J
 from lastmile.functions.text import DIGITS_PATTERN
 from lastmile.functions.time import parse_wire_time
-from lastmile.operators.common import STATUS_ARRIVAL, first_by, last_by, ranked
+from lastmile.operators.common import STATUS_ARRIVAL, first_by, keep_where, last_by, ranked
 
 STATUS_ENDPOINT = "/send-status"
 MAX_TRACKING_CHARS = 50
@@ -55,19 +55,20 @@ def status_validate(feed: DataFrame) -> DataFrame:
               .when(F.col("_st").isNull(), F.lit("status missing or not a string"))
               .when(F.length("_st") > MAX_STATUS_CHARS, F.lit("status too long"))
               .when(F.col("_sd").isNull(), F.lit("status_time missing or not an ISO time")))
-    ok = reason.isNull()
-    return typed.select(
+    judged = typed.select("*", reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
+    return judged.select(
         "recv_id", "received_at",
         F.when(ok, F.col("_oid")).alias("order_id"),
         F.when(ok, F.col("_tn")).alias("tracking_number"),
         F.when(ok, F.col("_st")).alias("status"),
         F.when(ok, F.col("_sd")).alias("status_date"),
-        reason.alias("reject_reason"))
+        "reject_reason")
 
 
 def accepted_statuses(feed: DataFrame) -> DataFrame:
     """Accepted status events with their arrival time."""
-    return status_validate(feed).where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
+    return keep_where(status_validate(feed), F.col("reject_reason").isNull(), EVENT_COLUMNS)
 
 
 def first_status(events: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile.functions import json as J
 from lastmile.functions.text import (TRACKING_PATTERN, signed_long, strip_spaces,
                                      tracking_number, tracking_value)
-from lastmile.operators.common import REPLY_ARRIVAL, first_by, last_by
+from lastmile.operators.common import REPLY_ARRIVAL, first_by, keep_where, last_by
 from lastmile.operators.sequence import consecutive_rank
 
 LEDGER_COLUMNS = ["reply_id", "sent_at", "order_id", "tracking_number"]
@@ -34,9 +34,11 @@ def accepted_responses(replies: DataFrame) -> DataFrame:
     ok = replies.where(F.col("status_code") == 200).select(
         "reply_id", "sent_at", J.parse(F.col("body")).alias("_v"))
     oid, tn = J.field(F.col("_v"), "order_id"), J.field(F.col("_v"), "tracking_number")
-    return (ok.where(J.is_integer(oid) & J.is_string(tn))
-            .select("reply_id", "sent_at", J.as_long(oid).alias("order_id"),
-                    J.as_string(tn).alias("tracking_number")))
+    typed = ok.select("reply_id", "sent_at",
+                      F.when(J.is_integer(oid), J.as_long(oid)).alias("order_id"),
+                      F.when(J.is_string(tn), J.as_string(tn)).alias("tracking_number"))
+    return keep_where(typed, F.col("order_id").isNotNull() & F.col("tracking_number").isNotNull(),
+                      LEDGER_COLUMNS)
 
 
 def failed_replies(replies: DataFrame) -> DataFrame:
