@@ -373,3 +373,41 @@ def delivery_lead_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily funnel from orders to deliveries."""
     return reports.order_status_funnel(_report_wide(spark, folder))
+
+
+# Models and exports -------------------------------------------------------
+
+def _model_inputs(spark, folder):
+    from lastmile.operators import models
+
+    first = orders.first_orders(_valid(spark, folder))
+    return models.parcel_features(_first_parcels(spark, folder), first)
+
+
+def delivery_failure_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that an open parcel's first status will not be delivered."""
+    from lastmile.operators import models
+
+    return models.delivery_failure_model(_model_inputs(spark, folder), statuses.first_status(
+        _events(spark, folder)).join(_valid(spark, folder).select("order_id").distinct(), "order_id"))
+
+
+def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next week's daily parcels and volume per zipcode area."""
+    from lastmile.operators import models
+
+    return models.weekday_forecast(models.daily_area_volume(_first_parcels(spark, folder)))
+
+
+def analytics_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows a warehouse copy holding the report as of the last sync must
+    insert or update to match the current report."""
+    from lastmile.plans.export import report_changes
+
+    cutoff = _sync_log(spark, folder).select(F.max("synced_at")).scalar()
+    feed = _feed(spark, folder).where(F.col("msg_ts") <= cutoff)
+    replies = _replies(spark, folder).where(F.col("sent_at") <= cutoff)
+    status_feed = _status_feed(spark, folder).where(F.col("received_at") <= cutoff)
+    before = warehouse.analytics_report(orders.valid_orders(feed), tracking.accepted_responses(replies),
+                                        statuses.accepted_statuses(status_feed))
+    return report_changes(analytics_report(spark, folder), before)
