@@ -4,7 +4,7 @@ Both operators range-partition rows by a unique sort key, work inside each
 partition in sorted order, and carry a small per-partition summary (one row
 per partition, so broadcasting it is bounded by the partition count) across
 partitions. A key value holding many rows does not matter because the sort
-key is unique per row.
+key is unique per row. Both need ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -25,8 +25,15 @@ def _partition_count(df: DataFrame, partitions: int | None) -> int:
 
 
 def _sorted_partitions(df: DataFrame, order: Sequence[str], partitions: int | None) -> DataFrame:
+    """Range-partition and sort once, then number partitions and rows.
+
+    The sorted partitions are checkpointed to the shared checkpoint folder:
+    the per-row pass and the per-partition summary both read the same
+    partitions, and a task retried after a lost executor reads them back
+    instead of recomputing a range shuffle whose bounds come from sampling.
+    """
     n = _partition_count(df, partitions)
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     return ordered.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid"))
 
