@@ -18,6 +18,21 @@ def _struct(cols: Sequence[str | Column]) -> Column:
     return F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a CPU-heavy step (JSON parsing) at least one partition per core.
+
+    A scan of few large files can yield fewer partitions than cores; then
+    the rows are spread round-robin before parsing. A scan of many files is
+    left as it is, so no shuffle is added where the input already spreads.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def keep_where(df: DataFrame, condition: Column, cols: Sequence[str]) -> DataFrame:
     """Rows of ``df`` where ``condition`` holds, with ``cols``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lastmile.functions import json as J
 from lastmile.functions.time import ORDER_TIME_FORMAT, format_utc, parse_wire_time
-from lastmile.operators.common import ORDER_ARRIVAL, first_by, keep_where
+from lastmile.operators.common import ORDER_ARRIVAL, first_by, keep_where, spread
 from lastmile.schemas import ORDER_LINES_DDL
 
 DECODED_COLUMNS = ["msg_partition", "msg_offset", "order_id", "zipcode", "items", "order_ts"]
@@ -53,7 +53,7 @@ def decode_orders(feed: DataFrame) -> DataFrame:
     Columns: msg_partition, msg_offset, msg_ts, msg_value, raw_json, order_id,
     zipcode, items, order_ts, line_count, reject_reason, valid.
     """
-    base = feed.select("msg_partition", "msg_offset", "msg_ts", "msg_value",
+    base = spread(feed).select("msg_partition", "msg_offset", "msg_ts", "msg_value",
                        J.utf8_text(F.col("msg_value")).alias("raw_json"))
     parsed = base.withColumn("_v", J.parse(F.col("raw_json")))
     # One pass over the object pulls the four known fields as variants.

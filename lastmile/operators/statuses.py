@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile.functions import json as J
 from lastmile.functions.text import DIGITS_PATTERN
 from lastmile.functions.time import parse_wire_time
-from lastmile.operators.common import STATUS_ARRIVAL, first_by, keep_where, last_by, ranked
+from lastmile.operators.common import STATUS_ARRIVAL, first_by, keep_where, last_by, ranked, spread
 
 STATUS_ENDPOINT = "/send-status"
 MAX_TRACKING_CHARS = 50
@@ -31,7 +31,7 @@ def status_validate(feed: DataFrame) -> DataFrame:
     of at most 20 characters and ``status_time`` a wire time, renamed
     ``status_date``.
     """
-    parsed = feed.select("recv_id", "received_at", "endpoint", J.parse(F.col("body")).alias("_v"))
+    parsed = spread(feed).select("recv_id", "received_at", "endpoint", J.parse(F.col("body")).alias("_v"))
     v = F.col("_v")
     oid, tn, st, tm = (J.field(v, "order_id"), J.field(v, "tracking_number"),
                        J.field(v, "status"), J.field(v, "status_time"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile.functions import json as J
 from lastmile.functions.text import (TRACKING_PATTERN, signed_long, strip_spaces,
                                      tracking_number, tracking_value)
-from lastmile.operators.common import REPLY_ARRIVAL, first_by, keep_where, last_by
+from lastmile.operators.common import REPLY_ARRIVAL, first_by, keep_where, last_by, spread
 from lastmile.operators.sequence import consecutive_rank
 
 LEDGER_COLUMNS = ["reply_id", "sent_at", "order_id", "tracking_number"]
@@ -31,7 +31,7 @@ def tracking_request_validate(replies: DataFrame) -> DataFrame:
 def accepted_responses(replies: DataFrame) -> DataFrame:
     """HTTP 200 replies whose body holds an integer order_id and a string
     tracking_number; both come from the body."""
-    ok = replies.where(F.col("status_code") == 200).select(
+    ok = spread(replies.where(F.col("status_code") == 200)).select(
         "reply_id", "sent_at", J.parse(F.col("body")).alias("_v"))
     oid, tn = J.field(F.col("_v"), "order_id"), J.field(F.col("_v"), "tracking_number")
     typed = ok.select("reply_id", "sent_at",

@@ -83,35 +83,51 @@ def _window(col: str, lo, hi) -> Column:
     return cond
 
 
-def _upto(col: str, hi) -> Column:
-    return F.lit(True) if hi is None else F.col(col) <= F.lit(hi)
+def _sync_key(value) -> str:
+    """Partition value naming the window that starts after ``value``."""
+    return "start" if value is None else str(int(value.timestamp() * 1_000_000))
 
 
 def refresh_report(spark: SparkSession, logs: Logs, report_path: str, cursor_path: str,
-                   upto=None, staging_root: str | None = None) -> SyncResult:
+                   upto=None, staging_root: str | None = None, state_root: str | None = None) -> SyncResult:
     """Run one refresh: load log rows after the cursors and at or before
-    ``upto`` (everything when None) into the report at ``report_path``."""
+    ``upto`` (everything when None) into the report at ``report_path``.
+
+    Only the rows of this window are parsed. Accepted replies and status
+    events are appended to the parsed tracking ledger and status log under
+    ``state_root``, one partition per window, which a replay of the same
+    window overwrites; looking back for orders inserted now reads those
+    parsed logs instead of parsing the raw logs again.
+    """
+    root = state_root or os.path.dirname(report_path.rstrip("/"))
     cursors = read_cursors(spark, cursor_path)
     lo_o, lo_t, lo_s = cursors.get(ORDERS_LOG), cursors.get(TRACKING_LOG), cursors.get(STATUS_LOG)
 
-    records = valid_orders(logs.order_feed.where(_window("msg_ts", lo_o, upto)))
-    ledger_all = accepted_responses(logs.carrier_replies.where(_upto("sent_at", upto)))
-    events_all = accepted_statuses(logs.status_feed.where(_upto("received_at", upto)))
-    new_ledger = ledger_all.where(_window("sent_at", lo_t, None))
-    new_events = events_all.where(_window("received_at", lo_s, None))
-
+    new_feed = logs.order_feed.where(_window("msg_ts", lo_o, upto))
+    new_replies = logs.carrier_replies.where(_window("sent_at", lo_t, upto))
+    new_posts = logs.status_feed.where(_window("received_at", lo_s, upto))
     stats = {
-        "o": logs.order_feed.where(_window("msg_ts", lo_o, upto)).agg(
-            F.count(F.lit(1)), F.max("msg_ts")).first(),
-        "t": logs.carrier_replies.where(_window("sent_at", lo_t, upto)).agg(
-            F.count(F.lit(1)), F.max("sent_at")).first(),
-        "s": logs.status_feed.where(_window("received_at", lo_s, upto)).agg(
-            F.count(F.lit(1)), F.max("received_at")).first(),
+        "o": new_feed.agg(F.count(F.lit(1)), F.max("msg_ts")).first(),
+        "t": new_replies.agg(F.count(F.lit(1)), F.max("sent_at")).first(),
+        "s": new_posts.agg(F.count(F.lit(1)), F.max("received_at")).first(),
     }
 
-    n_inserted, n_parts = merge_increment(spark, records, new_ledger, ledger_all, new_events,
-                                          events_all, report_path, staging_root)
-    repeated = records.count() - first_orders(records).count()
+    ledger_path, status_path = f"{root}/tracking_ledger", f"{root}/status_log"
+    accepted_responses(new_replies).write.mode("overwrite").parquet(f"{ledger_path}/sync={_sync_key(lo_t)}")
+    accepted_statuses(new_posts).write.mode("overwrite").parquet(f"{status_path}/sync={_sync_key(lo_s)}")
+    new_ledger = spark.read.parquet(f"{ledger_path}/sync={_sync_key(lo_t)}")
+    new_events = spark.read.parquet(f"{status_path}/sync={_sync_key(lo_s)}")
+    ledger_all = spark.read.parquet(ledger_path).drop("sync")
+    events_all = spark.read.parquet(status_path).drop("sync")
+
+    records = valid_orders(new_feed).persist()
+    try:
+        n_inserted, n_parts = merge_increment(spark, records, new_ledger, ledger_all, new_events,
+                                              events_all, report_path, staging_root)
+        repeated = (records.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+                    .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0])
+    finally:
+        records.unpersist()
     new_cursors = [(name, row[1]) for name, row in
                    ((ORDERS_LOG, stats["o"]), (TRACKING_LOG, stats["t"]), (STATUS_LOG, stats["s"]))
                    if row[0] > 0]
@@ -161,12 +177,15 @@ def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFra
               .unionByName(inserted.select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])))
 
     staging = f"{staging_root or os.path.dirname(report_path.rstrip('/'))}/_staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy("order_date").parquet(staging)
+    # Rebalance by date: AQE gathers each date into few files and still splits
+    # a date holding a large share of the orders over several tasks.
+    merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(staging)
     staged = spark.read.schema(REPORT_SCHEMA).parquet(staging)
     n_parts = staged.select("order_date").distinct().count()
     n_inserted = staged.join(known, "order_id", "left_anti").count() if has_report else staged.count()
     if n_parts:
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (staged.hint("rebalance", "order_date").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy("order_date").parquet(report_path))
     elif not has_report:
         spark.createDataFrame([], REPORT_SCHEMA).write.mode("overwrite").partitionBy(
