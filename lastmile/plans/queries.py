@@ -411,3 +411,26 @@ def analytics_jdbc_export(spark: SparkSession, folder: str) -> DataFrame:
     before = warehouse.analytics_report(orders.valid_orders(feed), tracking.accepted_responses(replies),
                                         statuses.accepted_statuses(status_feed))
     return report_changes(analytics_report(spark, folder), before)
+
+
+# Quarantine monitoring ----------------------------------------------------
+
+def order_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Order records that cannot be decoded, per UTC arrival day and reason,
+    so a change in what producers send shows up the day it starts."""
+    from lastmile.functions.time import utc_date
+
+    decoded = orders.decode_orders(_feed(spark, folder))
+    return (decoded.where(F.col("reject_reason").isNotNull())
+            .groupBy(utc_date(F.col("msg_ts")).alias("day"), "reject_reason")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def status_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected status posts per UTC receipt day and reason."""
+    from lastmile.functions.time import utc_date
+
+    checked = statuses.status_validate(_status_feed(spark, folder))
+    return (checked.where(F.col("reject_reason").isNotNull())
+            .groupBy(utc_date(F.col("received_at")).alias("day"), "reject_reason")
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -35,6 +35,8 @@ from lastmile.operators.warehouse import report_rows
 from lastmile.schemas import REPORT_COLUMNS, SYNC_LOG
 
 ORDERS_LOG, TRACKING_LOG, STATUS_LOG = "orders", "tracking", "parcel"
+REPORT_FIELDS = ["order_id", "zipcode", "items", "order_timestamp", "tracking_number", "status",
+                 "status_date", "line_count", "order_date"]
 REPORT_SCHEMA = ("order_id bigint, zipcode string, items string, order_timestamp timestamp, "
                  "tracking_number string, status string, status_date timestamp, line_count int, "
                  "order_date date")
@@ -171,26 +173,32 @@ def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFra
         "line_count", "order_date",
         (tracking_changes | status_changes).alias("_changed"))
 
-    dates = (inserted.select("order_date")
-             .unionByName(updated.where("_changed").select("order_date")).distinct())
-    merged = (updated.drop("_changed").join(dates, "order_date", "left_semi")
-              .unionByName(inserted.select(*[c.split()[0] for c in REPORT_SCHEMA.split(", ")])))
-
-    staging = f"{staging_root or os.path.dirname(report_path.rstrip('/'))}/_staging-{uuid.uuid4().hex[:12]}"
-    # Rebalance by date: AQE gathers each date into few files and still splits
-    # a date holding a large share of the orders over several tasks.
-    merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy("order_date").parquet(staging)
-    staged = spark.read.schema(REPORT_SCHEMA).parquet(staging)
-    n_parts = staged.select("order_date").distinct().count()
-    n_inserted = staged.join(known, "order_id", "left_anti").count() if has_report else staged.count()
-    if n_parts:
-        (staged.hint("rebalance", "order_date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("order_date").parquet(report_path))
-    elif not has_report:
-        spark.createDataFrame([], REPORT_SCHEMA).write.mode("overwrite").partitionBy(
-            "order_date").parquet(report_path)
-
+    inserted = inserted.select(*REPORT_FIELDS).persist()
+    updated = updated.persist()
+    try:
+        dates = (inserted.select("order_date")
+                 .unionByName(updated.where("_changed").select("order_date")).distinct().persist())
+        merged = (updated.drop("_changed").join(F.broadcast(dates), "order_date", "left_semi")
+                  .unionByName(inserted))
+        n_parts = dates.count()
+        n_inserted = inserted.count()
+        # Rebalance by date: AQE gathers each date into few files and still
+        # splits a date holding a large share of the orders over several tasks.
+        if not has_report:
+            merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
+                "order_date").parquet(report_path)
+        elif n_parts:
+            staging = (f"{staging_root or os.path.dirname(report_path.rstrip('/'))}"
+                       f"/_staging-{uuid.uuid4().hex[:12]}")
+            merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
+                "order_date").parquet(staging)
+            (spark.read.schema(REPORT_SCHEMA).parquet(staging).hint("rebalance", "order_date")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("order_date").parquet(report_path))
+        dates.unpersist()
+    finally:
+        inserted.unpersist()
+        updated.unpersist()
     return n_inserted, n_parts
 
 

@@ -145,3 +145,15 @@ def test_accepted_replies_need_integer_ids_and_string_numbers(spark):
     assert [r.reply_id for r in tracking.accepted_responses(replies).collect()] == [1]
     refs = {r.reply_id: (r.order_id, r.valid) for r in tracking.tracking_request_validate(replies).collect()}
     assert refs[5] == (5, True)
+
+
+def test_reject_reason_counts_cover_every_rejected_record(spark, data_dir):
+    from lastmile.plans import queries
+
+    folder = f"{data_dir}/odd"
+    per_reason = queries.order_reject_reasons(spark, folder).agg(F.sum("n")).first()[0]
+    decoded = orders.decode_orders(spark.read.parquet(f"{folder}/order_feed.parquet"))
+    assert per_reason == decoded.where(F.col("reject_reason").isNotNull()).count()
+    status_total = queries.status_reject_reasons(spark, folder).agg(F.sum("n")).first()[0]
+    checked = statuses.status_validate(spark.read.parquet(f"{folder}/status_feed.parquet"))
+    assert status_total == checked.where(F.col("reject_reason").isNotNull()).count()
