@@ -101,11 +101,14 @@ def decode_orders(feed: DataFrame) -> DataFrame:
         valid.alias("valid"))
 
 
-def valid_orders(feed: DataFrame) -> DataFrame:
-    """Valid records with their arrival time, typed fields and line count."""
-    return keep_where(decode_orders(feed), F.col("valid"),
-                      ["msg_partition", "msg_offset", "msg_ts", "msg_value", "order_id",
-                       "zipcode", "items", "order_ts", "line_count"])
+def valid_orders(feed: DataFrame, with_value: bool = False) -> DataFrame:
+    """Valid records with their arrival time, typed fields and line count;
+    ``with_value`` keeps the raw message bytes for byte comparisons."""
+    cols = ["msg_partition", "msg_offset", "msg_ts", "order_id", "zipcode", "items", "order_ts",
+            "line_count"]
+    if with_value:
+        cols.insert(3, "msg_value")
+    return keep_where(decode_orders(feed), F.col("valid"), cols)
 
 
 def order_decode(feed: DataFrame) -> DataFrame:
@@ -151,7 +154,7 @@ def duplicate_orders(feed: DataFrame) -> DataFrame:
     Bytes are compared through a SHA-256 digest and their length, so only
     48 bytes per record travel through the shuffles instead of the message.
     """
-    orders = valid_orders(feed).select(
+    orders = valid_orders(feed, with_value=True).select(
         "order_id", *ORDER_ARRIVAL,
         F.sha2(F.col("msg_value"), 256).alias("_digest"), F.length("msg_value").alias("_len"))
     first = first_by(orders, ["order_id"], list(ORDER_ARRIVAL),

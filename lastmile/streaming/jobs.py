@@ -99,7 +99,7 @@ def dedup_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     seen in earlier batches are removed with an anti-join against the digest
     table of those batches only, so replaying a batch gives the same rows."""
     spark = batch.sparkSession
-    valid = orders.valid_orders(batch).withColumns({
+    valid = orders.valid_orders(batch, with_value=True).withColumns({
         "_digest": F.sha2(F.col("msg_value"), 256), "_len": F.length("msg_value")})
     first = first_by(valid, ["_digest", "_len"], list(ORDER_ARRIVAL), orders.DECODED_COLUMNS)
     if batch_id > 0:
