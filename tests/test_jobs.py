@@ -80,7 +80,7 @@ def test_jdbc_change_set_brings_the_old_report_up_to_date(spark, folder):
 
 def test_failure_model_scores_open_parcels(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    from lastmile.operators import models, orders, statuses
+    from lastmile.operators import models, statuses
 
     feats = queries._model_inputs(spark, folder)
     first = statuses.first_status(queries._events(spark, folder))
@@ -101,7 +101,6 @@ def test_failure_model_scores_open_parcels(spark, data_dir):
     assert scored.p_not_delivered.between(0, 1).all()
     open_ids = set(feats.join(first.select("order_id"), "order_id", "left_anti").toPandas().order_id)
     assert set(scored.order_id) == open_ids
-    assert orders is not None
 
 
 def test_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark, data_dir):
