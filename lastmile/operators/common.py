@@ -19,16 +19,18 @@ def _struct(cols: Sequence[str | Column]) -> Column:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a CPU-heavy step (JSON parsing) at least one partition per core.
+    """Give a CPU-heavy step (JSON parsing) one partition per core when the
+    scan yields at most half as many partitions as there are cores.
 
-    A scan of few large files can yield fewer partitions than cores; then
-    the rows are spread round-robin before parsing. A scan of many files is
-    left as it is, so no shuffle is added where the input already spreads.
+    Such a scan holds at most about half the cores times the split size
+    (``spark.sql.files.maxPartitionBytes``), so spreading it round-robin is
+    a small shuffle that at least doubles the parsing parallelism. Larger
+    scans are left as they are: their splits already keep the cores busy.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 2 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
 

@@ -4,7 +4,7 @@ Both operators range-partition rows by a unique sort key, work inside each
 partition in sorted order, and carry a small per-partition summary (one row
 per partition, so broadcasting it is bounded by the partition count) across
 partitions. A key value holding many rows does not matter because the sort
-key is unique per row. Both need ``spark.checkpoint.dir``.
+key is unique per row. Both checkpoint to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ def _sorted_partitions(df: DataFrame, order: Sequence[str], partitions: int | No
     partitions, and a task retried after a lost executor reads them back
     instead of recomputing a range shuffle whose bounds come from sampling.
     """
+    from lastmile.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
     n = _partition_count(df, partitions)
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint()
     return ordered.select("*", F.spark_partition_id().alias("_pid"),

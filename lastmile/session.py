@@ -37,13 +37,19 @@ def build_session(app_name: str = "lastmile", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured on the session."""
+    """The shared checkpoint folder configured on the session.
+
+    When ``spark.checkpoint.dir`` is unset, a folder under the session's
+    warehouse directory (the shared storage the cluster names for tables)
+    becomes the checkpoint folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 

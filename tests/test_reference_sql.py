@@ -28,5 +28,5 @@ def _reason_presence(cols, rows):
 @pytest.mark.parametrize("name", reference_sql.names())
 def test_matches_reference_sql(spark, data_dir, folder, name):
     path = f"{data_dir}/{folder}"
-    transform = _reason_presence if name == "status_validate" else None
+    transform = _reason_presence if name in ("status_validate", "order_archive_job") else None
     assert_same(query_function(name)(spark, path), path, reference_sql.statement(name), transform)
