@@ -50,6 +50,6 @@ def run_to_end(*queries: StreamingQuery) -> dict[str, int]:
     for query in queries:
         query.awaitTermination()
         for progress in query.recentProgress:
-            for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-                dropped += int(op.get("numRowsDroppedByWatermark", 0))
+            for op in progress.get("stateOperators") or []:
+                dropped += int(op.get("numRowsDroppedByWatermark") or 0)
     return {"rows_dropped_by_watermark": dropped}

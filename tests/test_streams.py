@@ -29,7 +29,7 @@ def test_watermark_holds_groups_across_three_runs(spark):
     source, out = f"{work}/input", f"{work}/stream"
     items = spark.createDataFrame([(1, 30, 24, 19, 4, 199)], ITEM_MASTER)
     runs = [[("a", 1, 0), ("b", 2, 1)], [("c", 3, 2)], [("x", 4, 0), ("b", 2, 1), ("d", 5, 10)]]
-    emitted = []
+    emitted, dropped = [], []
     offset = 0
     for run in runs:
         rows = []
@@ -38,13 +38,14 @@ def test_watermark_holds_groups_across_three_runs(spark):
             offset += 1
         spark.createDataFrame(rows, ORDER_FEED).write.mode("append").parquet(source)
         stream = spark.readStream.schema(ORDER_FEED).parquet(source)
-        run_to_end(*start_parcel_stream(spark, stream, items, out))
+        dropped.append(run_to_end(*start_parcel_stream(spark, stream, items, out))["rows_dropped_by_watermark"])
         got = spark.read.parquet(f"{out}/messages").select("key", "value").collect()
         emitted.append(sorted((r.key, json.loads(r.value)["dimensions"]) for r in got))
     volume = 30 * 24 * 19
     assert emitted[0] == []
     assert emitted[1] == [("1", volume)]
     assert emitted[2] == [("1", volume), ("2", 2 * volume), ("3", volume)]
+    assert dropped == [0, 0, 1]
 
 
 def test_replayed_report_batch_changes_nothing(spark, data_dir):
