@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.operators import orders, statuses
-from lastmile.operators.common import ORDER_ARRIVAL, first_by, keep_where
+from lastmile.operators.common import ORDER_ARRIVAL, keep_where
 from lastmile.operators.sequence import running_max_before
 from lastmile.plans.jobs import ARCHIVE_COLUMNS, status_ingest_batch
 from lastmile.plans.refresh import merge_increment, read_report
@@ -91,34 +91,36 @@ def order_archive_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/archive").select(*ARCHIVE_COLUMNS)
 
 
-def dedup_batch(batch: DataFrame, out: str, batch_id: int) -> None:
-    """Keep the first arrival of each message not seen in earlier batches.
+def first_copies(order_stream: DataFrame) -> DataFrame:
+    """Per distinct message (SHA-256 digest and length of its bytes): its
+    first arrival and the micro-batch times it was first and last seen.
 
-    Messages are compared by their SHA-256 digest and length. The first copy
-    within the batch is picked with a map-side combining aggregate; copies
-    seen in earlier batches are removed with an anti-join against the digest
-    table of those batches only, so replaying a batch gives the same rows."""
-    spark = batch.sparkSession
-    valid = orders.valid_orders(batch, with_value=True).withColumns({
-        "_digest": F.sha2(F.col("msg_value"), 256), "_len": F.length("msg_value")})
-    first = first_by(valid, ["_digest", "_len"], list(ORDER_ARRIVAL), orders.DECODED_COLUMNS)
-    if batch_id > 0:
-        seen = spark.read.parquet(f"{out}/seen").where(F.col("batch_id") < batch_id)
-        first = first.join(seen.select("_digest", "_len"), ["_digest", "_len"], "left_anti")
-    first.persist()
-    try:
-        write_batch(first.select("_digest", "_len"), f"{out}/seen", batch_id)
-        write_batch(first.select(*orders.DECODED_COLUMNS), f"{out}/rows", batch_id)
-    finally:
-        first.unpersist()
+    Run in update mode, the state store keeps one entry per distinct
+    message, and each micro-batch emits the messages it touched; a message
+    is new in the batch exactly when it was first and last seen in it. The
+    first arrival within a batch is a map-side combining ``min_by``."""
+    valid = orders.valid_orders(order_stream, with_value=True)
+    keyed = valid.select(
+        F.sha2(F.col("msg_value"), 256).alias("_digest"), F.length("msg_value").alias("_len"),
+        F.struct(*ORDER_ARRIVAL).alias("_arrival"), F.struct(*orders.DECODED_COLUMNS).alias("_row"),
+        F.current_timestamp().alias("_seen"))
+    return keyed.groupBy("_digest", "_len").agg(
+        F.min_by("_row", "_arrival").alias("_first"),
+        F.min("_seen").alias("_first_seen"), F.max("_seen").alias("_last_seen"))
+
+
+def write_new_copies(batch: DataFrame, out: str, batch_id: int) -> None:
+    """Write the messages first seen in this micro-batch."""
+    new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select("_first.*")
+    write_batch(new, f"{out}/rows", batch_id)
 
 
 def stream_order_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Order records without resent copies: the first arrival of each
     distinct message."""
     out = run_folder(spark, "order-dedup")
-    query = start(stream_table(spark, folder, "order_feed"),
-                  lambda df, bid: dedup_batch(df, out, bid), f"{out}/checkpoint")
+    query = start(first_copies(stream_table(spark, folder, "order_feed")),
+                  lambda df, bid: write_new_copies(df, out, bid), f"{out}/checkpoint", "update")
     run_to_end(query)
     return spark.read.parquet(f"{out}/rows").select(*orders.DECODED_COLUMNS)
 

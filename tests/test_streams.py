@@ -62,3 +62,26 @@ def test_replayed_report_batch_changes_nothing(spark, data_dir):
     after_first = sorted(tuple(r) for r in read_report(spark, f"{work}/report").collect())
     report_batch(first_half, work, 0)
     assert sorted(tuple(r) for r in read_report(spark, f"{work}/report").collect()) == after_first
+
+
+def test_dedup_drops_resends_from_later_batches(spark):
+    from lastmile.streaming.jobs import first_copies, write_new_copies
+    from lastmile.streaming.runner import start
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source = f"{work}/input"
+    runs = [[message(1, 0), message(2, 1), message(1, 0)], [message(1, 0), message(3, 2)]]
+    offset, emitted = 0, []
+    for run in runs:
+        rows = []
+        for value in run:
+            rows.append((0, offset, dt.datetime(2024, 1, 1, 13, offset, tzinfo=UTC), None, value))
+            offset += 1
+        spark.createDataFrame(rows, ORDER_FEED).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(ORDER_FEED).parquet(source)
+        run_to_end(start(first_copies(stream), lambda df, bid: write_new_copies(df, work, bid),
+                         f"{work}/checkpoint", "update"))
+        got = spark.read.parquet(f"{work}/rows").collect()
+        emitted.append(sorted((r.order_id, r.msg_offset) for r in got))
+    assert emitted[0] == [(1, 0), (2, 1)]
+    assert emitted[1] == [(1, 0), (2, 1), (3, 4)]
