@@ -124,10 +124,11 @@ def refresh_report(spark: SparkSession, logs: Logs, report_path: str, cursor_pat
 
     records = valid_orders(new_feed).persist()
     try:
+        repeats_path = f"{root}/repeated_orders/sync={_sync_key(lo_o)}"
+        repeated_records(spark, records, report_path).write.mode("overwrite").parquet(repeats_path)
         n_inserted, n_parts = merge_increment(spark, records, new_ledger, ledger_all, new_events,
                                               events_all, report_path, staging_root)
-        repeated = (records.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-                    .agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0])
+        repeated = spark.read.parquet(repeats_path).count()
     finally:
         records.unpersist()
     new_cursors = [(name, row[1]) for name, row in
@@ -138,6 +139,24 @@ def refresh_report(spark: SparkSession, logs: Logs, report_path: str, cursor_pat
     return SyncResult(stats["o"][0], stats["t"][0], stats["s"][0], n_inserted, repeated, n_parts)
 
 
+def repeated_records(spark: SparkSession, records: DataFrame, report_path: str) -> DataFrame:
+    """Records of this sync that are not inserted: their order id is already
+    in the report, or an earlier record of the same sync has it. The first
+    record of each id stays; the rest are reported here."""
+    cols = ["msg_partition", "msg_offset", "msg_ts", "order_id"]
+    first = first_orders(records, ["msg_partition", "msg_offset"]).select(
+        "order_id", F.col("msg_partition").alias("_fp"), F.col("msg_offset").alias("_fo"))
+    later = (records.join(first, "order_id")
+             .where((F.col("msg_partition") != F.col("_fp")) | (F.col("msg_offset") != F.col("_fo")))
+             .select(*cols, F.lit("repeated in sync").alias("reason")))
+    if not _exists(report_path):
+        return later
+    known = spark.read.schema(REPORT_SCHEMA).parquet(report_path).select("order_id")
+    loaded = records.join(known, "order_id", "left_semi").join(
+        later.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_anti")
+    return later.unionByName(loaded.select(*cols, F.lit("already in report").alias("reason")))
+
+
 def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFrame,
                     ledger_all: DataFrame, new_events: DataFrame, events_all: DataFrame,
                     report_path: str, staging_root: str | None = None) -> tuple[int, int]:
