@@ -9,9 +9,11 @@ bound, and merges what it read:
   arrived before its order is applied when the order arrives);
 * existing orders take the tracking number of a newer assignment, and a
   status only while they have none, so the first status stays final;
-* only the order-date partitions holding an inserted or changed order are
-  rewritten; the merged partitions are staged first because Spark cannot
-  overwrite a table it is reading.
+* orders with a new assignment or status are found with a semi-join on the
+  report's key, and only the order-date partitions holding an inserted or
+  changed order are read (partition pruning) and rewritten; the merged
+  partitions are staged first because Spark cannot overwrite a table it is
+  reading.
 
 Cursors are appended to a cursor table after the data is written, one row
 per log with the largest arrival value read, so a crash before the append
@@ -180,33 +182,37 @@ def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFra
     newer_tracking = latest_tracking(new_ledger).withColumnRenamed("tracking_number", "_tn")
     first_new_status = (first_status(new_events).select("order_id", "status", "status_date")
                         .withColumnRenamed("status", "_st").withColumnRenamed("status_date", "_sd"))
-    touched = (report.join(newer_tracking, "order_id", "left")
+    touched_ids = newer_tracking.select("order_id").unionByName(first_new_status.select("order_id"))
+    # Only orders with a new assignment or status are looked up in the report.
+    touched = (report.join(touched_ids.distinct(), "order_id", "left_semi")
+               .join(newer_tracking, "order_id", "left")
                .join(first_new_status, "order_id", "left"))
     tracking_changes = F.col("_tn").isNotNull() & ~F.col("_tn").eqNullSafe(F.col("tracking_number"))
     status_changes = F.col("status").isNull() & F.col("_st").isNotNull()
-    updated = touched.select(
+    changed = touched.where(tracking_changes | status_changes).select(
         "order_id", "zipcode", "items", "order_timestamp",
         F.coalesce("_tn", "tracking_number").alias("tracking_number"),
         F.when(F.col("status").isNull(), F.col("_st")).otherwise(F.col("status")).alias("status"),
         F.when(F.col("status").isNull(), F.col("_sd")).otherwise(F.col("status_date")).alias("status_date"),
-        "line_count", "order_date",
-        (tracking_changes | status_changes).alias("_changed"))
+        "line_count", "order_date")
 
     inserted = inserted.select(*REPORT_FIELDS).persist()
-    updated = updated.persist()
+    changed = changed.persist()
     try:
-        dates = (inserted.select("order_date")
-                 .unionByName(updated.where("_changed").select("order_date")).distinct().persist())
-        merged = (updated.drop("_changed").join(F.broadcast(dates), "order_date", "left_semi")
-                  .unionByName(inserted))
-        n_parts = dates.count()
+        # One row per affected day, so the list is bounded by the days of history.
+        dates = [r[0] for r in inserted.select("order_date").unionByName(
+            changed.select("order_date")).distinct().collect()]
+        n_parts = len(dates)
         n_inserted = inserted.count()
         # Rebalance by date: AQE gathers each date into few files and still
         # splits a date holding a large share of the orders over several tasks.
         if not has_report:
-            merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
+            inserted.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
                 "order_date").parquet(report_path)
         elif n_parts:
+            kept = (report.where(F.col("order_date").isin(dates))
+                    .join(changed.select("order_id"), "order_id", "left_anti"))
+            merged = kept.unionByName(changed).unionByName(inserted)
             staging = (f"{staging_root or os.path.dirname(report_path.rstrip('/'))}"
                        f"/_staging-{uuid.uuid4().hex[:12]}")
             merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
@@ -214,10 +220,9 @@ def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFra
             (spark.read.schema(REPORT_SCHEMA).parquet(staging).hint("rebalance", "order_date")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("order_date").parquet(report_path))
-        dates.unpersist()
     finally:
         inserted.unpersist()
-        updated.unpersist()
+        changed.unpersist()
     return n_inserted, n_parts
 
 
