@@ -175,44 +175,54 @@ def _envelope(df: DataFrame, source: str) -> DataFrame:
 
 
 def report_batch(batch: DataFrame, out: str, batch_id: int) -> None:
-    """Append one micro-batch of the three logs to their tables and merge it
-    into the report; earlier batches are read back for orders inserted now."""
+    """Merge one micro-batch of the three logs into the report.
+
+    Only this batch's rows are parsed. Accepted replies and status events
+    are appended to the parsed tracking ledger and status log under the
+    batch id (a replayed batch overwrites its own part); orders inserted now
+    look back into those parsed logs. Rejected orders and statuses go to
+    the quarantine."""
+    from lastmile.operators.tracking import accepted_responses
+
     spark = batch.sparkSession
     batch.persist()
     try:
-        parts = {
-            "order_feed": ["msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value"],
-            "carrier_replies": ["reply_id", "sent_at", "order_ref", "status_code", "body", "error",
-                                "elapsed_ms"],
-            "status_feed": ["recv_id", "received_at", "endpoint", "body"],
-        }
-        for source, cols in parts.items():
-            write_batch(batch.where(F.col("source") == source).select(*cols), f"{out}/logs/{source}",
-                        batch_id)
+        feed = batch.where(F.col("source") == "order_feed").select(
+            "msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
+        replies = batch.where(F.col("source") == "carrier_replies").select(
+            "reply_id", "sent_at", "order_ref", "status_code", "body", "error", "elapsed_ms")
+        posts = batch.where(F.col("source") == "status_feed").select(
+            "recv_id", "received_at", "endpoint", "body")
+        write_batch(accepted_responses(replies), f"{out}/tracking_ledger", batch_id)
+        checked = statuses.status_validate(posts).persist()
+        try:
+            write_batch(checked.where(F.col("reject_reason").isNull()).select(*statuses.EVENT_COLUMNS),
+                        f"{out}/status_log", batch_id)
+            write_batch(checked.where(F.col("reject_reason").isNotNull()).select("recv_id", "reject_reason"),
+                        f"{out}/quarantine/statuses", batch_id)
+        finally:
+            checked.unpersist()
+        decoded = orders.decode_orders(feed).persist()
+        try:
+            write_batch(decoded.where(F.col("reject_reason").isNotNull()).select(
+                "msg_partition", "msg_offset", "reject_reason"), f"{out}/quarantine/orders", batch_id)
+            records = keep_where(decoded, F.col("valid"),
+                                 ["msg_partition", "msg_offset", "msg_ts", "order_id", "zipcode", "items",
+                                  "order_ts", "line_count"])
+
+            def parsed(name: str, only_this: bool) -> DataFrame:
+                df = spark.read.parquet(f"{out}/{name}")
+                keep = F.col("batch_id") == batch_id if only_this else F.col("batch_id") <= batch_id
+                return df.where(keep).drop("batch_id")
+
+            merge_increment(spark, records, parsed("tracking_ledger", True), parsed("tracking_ledger", False),
+                            parsed("status_log", True), parsed("status_log", False),
+                            f"{out}/report", staging_root=out)
+        finally:
+            decoded.unpersist()
     finally:
         batch.unpersist()
 
-    def log(source: str, only_this: bool) -> DataFrame:
-        df = spark.read.parquet(f"{out}/logs/{source}")
-        return df.where(F.col("batch_id") == batch_id if only_this else F.col("batch_id") <= batch_id)
-
-    from lastmile.operators.tracking import accepted_responses
-
-    merge_increment(
-        spark,
-        orders.valid_orders(log("order_feed", True)),
-        accepted_responses(log("carrier_replies", True)),
-        accepted_responses(log("carrier_replies", False)),
-        statuses.accepted_statuses(log("status_feed", True)),
-        statuses.accepted_statuses(log("status_feed", False)),
-        f"{out}/report", staging_root=out)
-    rejects = orders.decode_orders(log("order_feed", True)).where(F.col("reject_reason").isNotNull())
-    write_batch(rejects.select("msg_partition", "msg_offset", "reject_reason"),
-                f"{out}/quarantine/orders", batch_id)
-    status_rejects = statuses.status_validate(log("status_feed", True)).where(
-        F.col("reject_reason").isNotNull())
-    write_batch(status_rejects.select("recv_id", "reject_reason"), f"{out}/quarantine/statuses", batch_id)
-
 
 def stream_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting table kept current from the order, reply and status
