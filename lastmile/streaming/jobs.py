@@ -30,7 +30,7 @@ def parcel_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     group is two minutes behind the latest order time."""
     out = run_folder(spark, "parcel-stream")
     queries = start_parcel_stream(spark, stream_table(spark, folder, "order_feed"),
-                                  read_table(spark, folder, "item_master"), out)
+                                  lambda: read_table(spark, folder, "item_master"), out)
     run_to_end(*queries)
     return spark.read.parquet(f"{out}/messages").select("key", "value")
 

@@ -1,9 +1,12 @@
 """The parcel stream: order messages in, one keyed parcel message per group out.
 
-Lines are joined to the catalogue (a static table), measured, and summed per
-(order_id, zipcode, order_ts) behind a two-minute event-time watermark. A
-group is emitted once, when the watermark reaches its order time; lines
-already behind the watermark are dropped and counted in the query progress.
+Quantities are summed per (order_id, zipcode, order_ts, item) behind a
+two-minute event-time watermark. A parcel is emitted once, when the
+watermark reaches its order time: its finished item quantities are joined
+to the catalogue read for that micro-batch, so catalogue edits show in the
+next batch, and summed to volume, weight and cost. A parcel is thus measured
+with the catalogue current when it is emitted. Lines already behind the
+watermark are dropped and counted in the query progress.
 Orders without lines never move the watermark. The checkpoint holds offsets
 and open groups, so a restarted stream neither loses nor repeats a message.
 """
@@ -15,26 +18,38 @@ from pyspark.sql import functions as F
 
 from lastmile.operators.common import keep_where
 from lastmile.operators.orders import decode_orders, explode_lines
-from lastmile.operators.parcels import PARCEL_KEY, line_enrich, line_measures, parcel_encode
+from lastmile.operators.parcels import (PARCEL_KEY, line_enrich, line_measures, parcel_encode,
+                                        parcel_totals)
 from lastmile.streaming.runner import fan_out, start, write_batch
 
 WATERMARK_DELAY = "2 minutes"
 QUARANTINE_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "raw_json", "reject_reason"]
 
 
-def parcel_messages(order_stream: DataFrame, items: DataFrame,
-                    delay: str = WATERMARK_DELAY) -> DataFrame:
-    """Keyed parcel messages (key, value) from a stream of raw order records."""
+def parcel_item_quantities(order_stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Stateful part of the parcel stream: quantity per (parcel, item),
+    emitted once when the watermark passes the parcel's order time. All
+    items of a parcel share its order time, so they leave in one batch."""
     decoded = decode_orders(order_stream)
     valid = keep_where(decoded, F.col("valid"),
                        ["msg_partition", "msg_offset", "order_id", "zipcode", "order_ts", "items"])
-    lines = line_measures(line_enrich(explode_lines(valid), items))
-    totals = (lines.withWatermark("order_ts", delay)
-              .groupBy(*PARCEL_KEY)
-              .agg(F.sum("line_dimensions").alias("total_dimensions"),
-                   F.sum("line_weight").alias("total_weight"),
-                   F.sum("line_cost").alias("total_cost")))
-    return parcel_encode(totals)
+    lines = explode_lines(valid)
+    return (lines.withWatermark("order_ts", delay)
+            .groupBy(*PARCEL_KEY, "item_id")
+            .agg(F.sum(F.col("quantity").cast("long")).alias("quantity")))
+
+
+def priced_parcels(item_quantities: DataFrame, items: DataFrame) -> DataFrame:
+    """Parcel totals of finished (parcel, item) quantities, measured with the
+    catalogue as it is now; unknown items and null measures add nothing."""
+    return parcel_totals(line_measures(line_enrich(item_quantities, items)))
+
+
+def parcel_messages(order_stream: DataFrame, items: DataFrame,
+                    delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Keyed parcel messages (key, value) from a stream of raw order records,
+    with the catalogue joined inside the stream (read when it starts)."""
+    return parcel_encode(priced_parcels(parcel_item_quantities(order_stream, delay), items))
 
 
 def rejected_orders(order_stream: DataFrame) -> DataFrame:
@@ -43,18 +58,26 @@ def rejected_orders(order_stream: DataFrame) -> DataFrame:
     return keep_where(decoded, F.col("reject_reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
-def start_parcel_stream(spark: SparkSession, order_stream: DataFrame, items: DataFrame, out: str,
+def start_parcel_stream(spark: SparkSession, order_stream: DataFrame, items, out: str,
                         trigger: dict | None = None, tap=None):
     """Start the parcel stream and its quarantine.
 
+    ``items`` is the catalogue, or a function returning it, which is called
+    for every micro-batch so that catalogue edits show in the next batch.
     Messages go to ``<out>/messages`` and, from the same computed batch, to
     ``tap`` (a function of the batch, e.g. a console or topic writer).
     Undecodable records go to ``<out>/quarantine``. Returns both queries.
     """
-    sinks = [lambda df, bid: write_batch(df, f"{out}/messages", bid)]
-    if tap is not None:
-        sinks.append(tap)
-    parcels_q = start(parcel_messages(order_stream, items), fan_out(sinks),
+    catalogue = items if callable(items) else (lambda: items)
+
+    def emit(finished: DataFrame, batch_id: int) -> None:
+        messages = parcel_encode(priced_parcels(finished, catalogue()))
+        sinks = [lambda df, bid: write_batch(df, f"{out}/messages", bid)]
+        if tap is not None:
+            sinks.append(tap)
+        fan_out(sinks)(messages, batch_id)
+
+    parcels_q = start(parcel_item_quantities(order_stream), emit,
                       f"{out}/checkpoints/parcels", "append", trigger)
     quarantine_q = start(rejected_orders(order_stream),
                          lambda df, bid: write_batch(df, f"{out}/quarantine", bid),

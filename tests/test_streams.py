@@ -85,3 +85,26 @@ def test_dedup_drops_resends_from_later_batches(spark):
         emitted.append(sorted((r.order_id, r.msg_offset) for r in got))
     assert emitted[0] == [(1, 0), (2, 1)]
     assert emitted[1] == [(1, 0), (2, 1), (3, 4)]
+
+
+def test_catalogue_edits_show_in_the_next_batch(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, out, catalogue = f"{work}/input", f"{work}/stream", f"{work}/items"
+    spark.createDataFrame([(1, 30, 24, 19, 4, 199)], ITEM_MASTER).write.parquet(catalogue)
+
+    def run(orders, height):
+        spark.createDataFrame([(1, height, 24, 19, 4, 199)], ITEM_MASTER).write.mode(
+            "overwrite").parquet(catalogue)
+        rows = [(0, offset, dt.datetime(2024, 1, 1, 13, offset, tzinfo=UTC), None, message(o, m))
+                for offset, (o, m) in orders]
+        spark.createDataFrame(rows, ORDER_FEED).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(ORDER_FEED).parquet(source)
+        run_to_end(*start_parcel_stream(
+            spark, stream, lambda: spark.read.schema(ITEM_MASTER).parquet(catalogue), out))
+        return {r.key: json.loads(r.value)["dimensions"]
+                for r in spark.read.parquet(f"{out}/messages").collect()}
+
+    # Order 100 closes in the first run; order 102 closes only in the second,
+    # after the catalogue changed, and is measured with the new heights.
+    assert run([(0, (100, 0)), (1, (102, 5))], 30) == {"100": 30 * 24 * 19}
+    assert run([(2, (101, 20))], 10) == {"100": 30 * 24 * 19, "102": 10 * 24 * 19}
