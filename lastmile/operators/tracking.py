@@ -138,3 +138,24 @@ def untracked_parcels(orders: DataFrame, replies: DataFrame) -> DataFrame:
 
 def first_assignment(ledger: DataFrame) -> DataFrame:
     return first_by(ledger, ["order_id"], list(REPLY_ARRIVAL), ["tracking_number", "sent_at"])
+
+
+def tracking_gaps(ledger: DataFrame) -> DataFrame:
+    """Ranges of tracking numbers never assigned between the lowest and the
+    highest well-formed number of the ledger.
+
+    Distinct numbers are ranked in order; within a run of consecutive numbers
+    ``number - rank`` is constant, so runs are groups of that difference.
+    Runs are ranked again and each is paired with the next by an equi-join
+    on the rank, giving the gap between them."""
+    numbers = (ledger.select(tracking_value(F.col("tracking_number")).alias("n"))
+               .where(F.col("n").isNotNull()).distinct())
+    runs = (consecutive_rank(numbers, ["n"], name="_r")
+            .groupBy((F.col("n") - F.col("_r")).alias("_island"))
+            .agg(F.min("n").alias("run_start"), F.max("n").alias("run_end")))
+    ranked_runs = consecutive_rank(runs, ["run_start"], name="_k")
+    nxt = ranked_runs.select((F.col("_k") - 1).alias("_k"), F.col("run_start").alias("_next_start"))
+    gaps = ranked_runs.join(nxt, "_k")
+    return gaps.select(tracking_number(F.col("run_end") + 1).alias("gap_start"),
+                       tracking_number(F.col("_next_start") - 1).alias("gap_end"),
+                       (F.col("_next_start") - F.col("run_end") - 1).alias("n_missing"))

@@ -434,3 +434,9 @@ def status_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     return (checked.where(F.col("reject_reason").isNotNull())
             .groupBy(utc_date(F.col("received_at")).alias("day"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("n")))
+
+
+def tracking_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracking-number ranges never assigned to an accepted reply, to audit
+    the carrier's counter after restarts."""
+    return tracking.tracking_gaps(_ledger(spark, folder))

@@ -157,3 +157,15 @@ def test_reject_reason_counts_cover_every_rejected_record(spark, data_dir):
     status_total = queries.status_reject_reasons(spark, folder).agg(F.sum("n")).first()[0]
     checked = statuses.status_validate(spark.read.parquet(f"{folder}/status_feed.parquet"))
     assert status_total == checked.where(F.col("reject_reason").isNotNull()).count()
+
+
+def test_tracking_gaps_match_a_brute_force_scan(spark, data_dir):
+    from lastmile.plans import queries
+
+    for folder in (f"{data_dir}/sf0.001", f"{data_dir}/odd"):
+        got = sorted(tuple(r) for r in queries.tracking_gaps(spark, folder).collect())
+        numbers = sorted({int(t[4:]) for t in queries.accepted_responses(spark, folder).toPandas().tracking_number
+                          if len(t) == 14 and t.startswith("JVLG") and t[4:].isdigit()})
+        want = [(f"JVLG{a + 1:010d}", f"JVLG{b - 1:010d}", b - a - 1)
+                for a, b in zip(numbers, numbers[1:]) if b - a > 1]
+        assert got == want
