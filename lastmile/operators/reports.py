@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions.text import zipcode_area
-from lastmile.functions.time import seconds_between, utc_date, utc_hour
-from lastmile.operators.common import ranked
+from lastmile.functions.time import seconds_between, utc_date, utc_hour, utc_week_start
+from lastmile.operators.common import REPLY_ARRIVAL, last_by, ranked
 
 LATE_SECONDS = 120.0
 
@@ -125,8 +125,6 @@ def stuck_parcels(ledger: DataFrame, events: DataFrame, status_feed: DataFrame,
                   min_days: int = 7) -> DataFrame:
     """Orders whose last tracking assignment is at least ``min_days`` old at
     the latest status receipt and that have no status event."""
-    from lastmile.operators.common import REPLY_ARRIVAL, last_by
-
     as_of = status_feed.select(F.max("received_at")).scalar()
     last = last_by(ledger, ["order_id"], list(REPLY_ARRIVAL), ["tracking_number", "sent_at"])
     waiting = last.join(events.select("order_id"), "order_id", "left_anti")
@@ -146,3 +144,14 @@ def unmatched_status_events(events: DataFrame, orders: DataFrame, ledger: DataFr
               .when(F.col("_paired").isNull(), F.lit("tracking_mismatch")))
     return (joined.select("recv_id", "order_id", "tracking_number", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def zipcode_weekly_failure_rate(report: DataFrame) -> DataFrame:
+    """Per zipcode area and UTC week of the order: orders with a first
+    status, how many of those are not 'delivered', and the share."""
+    with_status = report.where(F.col("status").isNotNull())
+    per_week = (with_status.groupBy(zipcode_area(F.col("zipcode")).alias("area"),
+                                    utc_week_start(F.col("order_timestamp")).alias("week_start"))
+                .agg(F.count(F.lit(1)).alias("n_orders"),
+                     F.count_if(F.col("status") != "delivered").alias("n_failed")))
+    return per_week.withColumn("failure_rate", F.col("n_failed").cast("double") / F.col("n_orders"))

@@ -440,3 +440,8 @@ def tracking_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Tracking-number ranges never assigned to an accepted reply, to audit
     the carrier's counter after restarts."""
     return tracking.tracking_gaps(_ledger(spark, folder))
+
+
+def zipcode_weekly_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of first statuses other than delivered per zipcode area and week."""
+    return reports.zipcode_weekly_failure_rate(analytics_report(spark, folder))
