@@ -35,7 +35,7 @@ def holdout(order_id_col: str = "order_id", test_share: int = 2) -> F.Column:
     return F.pmod(F.xxhash64(F.col(order_id_col)), F.lit(10)) < test_share
 
 
-def fit_failure_model(labelled: DataFrame, max_iter: int = 50):
+def fit_failure_model(labelled: DataFrame, max_iter: int = 25):
     """Logistic regression of ``label`` (1.0 when the first status is not
     'delivered') on the area (one-hot) and the numeric features."""
     from pyspark.ml import Pipeline
@@ -65,9 +65,16 @@ def failure_scores(model, features: DataFrame) -> DataFrame:
 def delivery_failure_model(features: DataFrame, first_status: DataFrame) -> DataFrame:
     """Train on parcels whose first status is known and score the parcels
     still without a status."""
+    # The features come from decoding, parcel totals and joins; each pipeline
+    # stage and optimizer pass reads them again, so they are computed once.
+    features = features.persist()
     labelled = (features.join(first_status.select("order_id", "status"), "order_id")
                 .withColumn("label", (F.col("status") != "delivered").cast("double")))
-    model = fit_failure_model(labelled.where(~holdout()))
+    training = labelled.where(~holdout()).persist()
+    try:
+        model = fit_failure_model(training)
+    finally:
+        training.unpersist()
     open_parcels = features.join(first_status.select("order_id"), "order_id", "left_anti")
     return failure_scores(model, open_parcels).withColumn(
         "predicted_failure", F.col("p_not_delivered") >= F.lit(0.5))

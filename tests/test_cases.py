@@ -169,3 +169,14 @@ def test_tracking_gaps_match_a_brute_force_scan(spark, data_dir):
         want = [(f"JVLG{a + 1:010d}", f"JVLG{b - 1:010d}", b - a - 1)
                 for a, b in zip(numbers, numbers[1:]) if b - a > 1]
         assert got == want
+
+
+def test_tracking_gaps_on_a_made_up_ledger(spark):
+    # Made-up ledger: 2-4 assigned, 5-6 missing, 7 assigned twice, 8 missing, 9 assigned,
+    # plus a malformed number that is ignored.
+    ledger = spark.createDataFrame(
+        [(1, "JVLG0000000002"), (2, "JVLG0000000003"), (3, "JVLG0000000004"), (4, "JVLG0000000007"),
+         (5, "JVLG0000000007"), (6, "JVLG0000000009"), (7, "JVLG12")],
+        "order_id bigint, tracking_number string")
+    got = sorted(tuple(r) for r in tracking.tracking_gaps(ledger).collect())
+    assert got == [("JVLG0000000005", "JVLG0000000006", 2), ("JVLG0000000008", "JVLG0000000008", 1)]
