@@ -94,3 +94,66 @@ def test_decode_matches_python_rules(spark, batch):
             items = None if r.items is None else [(x.item_id, x.quantity) for x in r.items]
             got = (r.order_id, r.zipcode, items, r.order_ts)
         assert got == want, (batch[r.msg_offset], got, want)
+
+
+statuses_bodies = st.fixed_dictionaries(
+    {},
+    optional={
+        "order_id": st.one_of(st.integers(-10, 10**6), st.integers(2**63, 2**64),
+                              st.text(alphabet="0123456789 +-", min_size=0, max_size=5), st.floats(0, 10),
+                              st.none(), st.lists(st.integers(0, 3), max_size=2)),
+        "tracking_number": st.one_of(st.text(max_size=60), st.none(), st.integers(0, 9)),
+        "status": st.one_of(st.sampled_from(["delivered", "not_delivered", "cancelled", " Delivered ", ""]),
+                            st.text(max_size=25), st.none(), st.booleans()),
+        "status_time": times,
+        "driver_note": scalars,
+    })
+
+
+def python_status(endpoint: str, body: str | None):
+    if endpoint != "/send-status" or body is None:
+        return None
+    try:
+        obj = json.loads(body)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    oid = obj.get("order_id")
+    if type(oid) is int:
+        order_id = oid
+    elif type(oid) is str and oid.isascii() and oid.isdigit():
+        order_id = int(oid)
+    else:
+        return None
+    if not -2**63 <= order_id < 2**63:
+        return None
+    tn, status, when = obj.get("tracking_number"), obj.get("status"), obj.get("status_time")
+    if type(tn) is not str or len(tn) > 50 or type(status) is not str or len(status) > 20:
+        return None
+    if type(when) is not str or not WIRE_TIME.match(when):
+        return None
+    try:
+        moment = dt.datetime.fromisoformat(when.rstrip("Z"))
+    except ValueError:
+        return None
+    return order_id, tn, status, moment
+
+
+posts = st.tuples(st.sampled_from(["/send-status", "/send-status", "/debug-send-status"]),
+                  st.one_of(statuses_bodies.map(json.dumps), st.text(max_size=10)))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(posts, min_size=40, max_size=120))
+def test_status_validation_matches_python_rules(spark, batch):
+    from lastmile.operators.statuses import status_validate
+    from lastmile.schemas import STATUS_FEED
+
+    rows = [(i, T0, endpoint, body) for i, (endpoint, body) in enumerate(batch)]
+    checked = status_validate(spark.createDataFrame(rows, STATUS_FEED)).collect()
+    assert len(checked) == len(batch)
+    for r in checked:
+        want = python_status(*batch[r.recv_id])
+        got = None if r.reject_reason is not None else (r.order_id, r.tracking_number, r.status, r.status_date)
+        assert got == want, (batch[r.recv_id], got, want)
