@@ -8,7 +8,6 @@ order, its documents with their lengths, and the coded ids.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -26,12 +25,9 @@ MEMORY_WORDS = 400_000  # distinct words whose ids a worker remembers
 FILE_SCHEMA = "part int, block int, doc_ids array<bigint>, lengths array<int>, n_ids bigint, data binary"
 
 
-_MARK = re.compile(rb"(?<=[a-z])([.,])(?=\s)").sub
-
-
 class WordIds(dict):
-    """Ids of words as bytes, little-endian 32-bit, from a tokenizer that ignores case, never joins
-    text across white space and splits letters from marks.
+    """Ids of words as bytes, little-endian 32-bit, from a tokenizer that ignores case and never joins
+    text across white space.
 
     The tokenizer file is read by the tokenizers library, which encodes every
     word that isn't remembered yet.
@@ -56,8 +52,7 @@ class WordIds(dict):
         data = text.encode("utf-8", "replace")
         if b"<|" not in data:  # else capitals might turn into the name of a special token
             data = data.lower()
-        # A letter and the mark after it never share a token, so the word is looked up without the mark.
-        return b"".join(map(self.__getitem__, _MARK(rb" \1", data).split()))
+        return b"".join(map(self.__getitem__, data.split()))
 
 
 _loaded: dict[str, WordIds] = {}

@@ -8,22 +8,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.llm.buckets import count_tokens, pack_by_length
+from lastmile.llm.disclosure import PATTERNS, find_personal_data
+from lastmile.llm.fingerprints import fingerprint_edits
 from lastmile.llm.idfiles import read_id_files, word_ids, write_id_files
+from lastmile.llm.licences import scan_licences
 from lastmile.llm.minhash import near_duplicates
 from lastmile.llm.pieces import encode_pieces
 from lastmile.llm.tables import read_table
 from lastmile.llm.toxicity import fit_toxicity, score_toxicity
+from lastmile.llm.urls import filter_urls
 from lastmile.llm.vectors import near_vectors
 from lastmile.session import run_folder
 
 END_ID = 1
 TOXIC_FROM = 0.3
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def text_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how they stand up to an edit of half the text."""
+    return fingerprint_edits(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data or terms that disclose it."""
+    found = find_personal_data(read_table(spark, folder, "documents"))
+    written_out = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*PATTERNS))
+    return found.select("doc_id", *[F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERNS],
+                        F.sha2(written_out(base), 256).alias("base_sha256"), written_out(F.col("spans")).alias("spans"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """A verdict for the URL of every page."""
+    return filter_urls(read_table(spark, folder, "pages"), SITE_RULES)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document states."""
+    return scan_licences(read_table(spark, folder, "documents"))
+
+
 def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings of the same label with a cosine of 0.93 or more."""
     return near_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.93)
