@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.llm.tables import texts
+from lastmile.operators.joins import dimension_join
 
 GRAM = 16
 WINDOW = 16
@@ -107,7 +108,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     # One row per group: which group's first text follows its last one.
     follows = next_lower(heads.select("bucket"), "bucket").select(
         F.col("bucket").alias("to"), F.coalesce("below", F.lit(first[0]).cast("long")).alias("bucket"))
-    firsts = spread.join(heads, "bucket").where("doc_id = head").select("bucket", "doc_id", "text")
+    firsts = dimension_join(docs, heads.select(F.col("head").alias("doc_id"), "bucket"), "doc_id", "inner").select("bucket", "doc_id", "text")
     guests = with_fingerprint(firsts, "text", ["bucket", "doc_id"], "print").join(follows, "bucket").select(
         F.col("to").alias("bucket"), F.col("text").alias("g_text"), F.col("print").alias("g_print"))
     return inside.join(guests, "bucket", "left").select(
