@@ -115,11 +115,14 @@ def _signatures(values: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(values), dtype=np.uint8).reshape(-1, LENGTH)
 
 
-def _open_rows(sig: np.ndarray, group: np.ndarray, least: float) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row, the later rows of other groups whose signatures agree in at least ``least`` places."""
+def _open_rows(sig: np.ndarray, group: np.ndarray, least: float, band: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row, the later rows of other groups whose signatures agree in at least ``least``
+    places and share no band before ``band``, so that one bucket alone handles each pair."""
     for i in range(len(sig) - 1):
-        agree = (sig[i + 1:] == sig[i]).sum(axis=1)
-        found = np.flatnonzero((agree >= least) & (group[i + 1:] != group[i]))
+        same = sig[i + 1:] == sig[i]
+        found = np.flatnonzero((same.sum(axis=1) >= least) & (group[i + 1:] != group[i]))
+        if len(found):
+            found = found[~same[found, :band * ROWS].reshape(len(found), band, ROWS).all(axis=2).any(axis=1)]
         if len(found):
             yield i, found + i + 1
 
@@ -140,7 +143,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "equal-sets")
     reps = described.join(members.where("doc_id = rep and n_shingles > 0").select("doc_id"), "doc_id")
 
-    keyed = reps.select("doc_id", F.explode("bands").alias("key"))
+    keyed = reps.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     met = written(keyed.join(shared, "key"), "buckets")
     partner = (met.where("doc_id > first").groupBy("doc_id", "first").agg(F.count(F.lit(1)).alias("times"))
@@ -152,18 +155,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     for _ in range(2):
         onward = label.toDF("group", "next")
         label = written(label.join(onward, "group", "left").select("doc_id", F.coalesce("next", "group").alias("group")), "groups")
-    grouped = met.select("key", "doc_id").join(label, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    grouped = met.select("key", "band", "doc_id").join(label, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     unsettled = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo < hi")
     sizes = written(unsettled.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "unsettled")
-    rows = grouped.join(sizes.select("key"), "key").join(reps.select("doc_id", "sig"), "doc_id").select("key", "doc_id", "group", "sig")
+    rows = grouped.join(sizes.select("key"), "key").join(reps.select("doc_id", "sig"), "doc_id").select("key", "band", "doc_id", "group", "sig")
 
     def likely(part: pd.DataFrame) -> pd.DataFrame:
         found = np.zeros(len(part), dtype=bool)
-        for i, others in _open_rows(_signatures(part["sig"]), part["group"].to_numpy(), least):
+        for i, others in _open_rows(_signatures(part["sig"]), part["group"].to_numpy(), least, int(part["band"].iloc[0])):
             found[i] = found[others] = True
-        return part.loc[found, ["key", "i", "j", "doc_id", "group", "sig"]]
+        return part.loc[found, ["key", "band", "i", "j", "doc_id", "group", "sig"]]
 
-    schema = "key bigint, i int, j int, doc_id bigint, group bigint, sig binary"
+    schema = "key bigint, band int, i int, j int, doc_id bigint, group bigint, sig binary"
     likely_rows = written(_blocks(rows, sizes).groupBy("key", "i", "j").applyInPandas(likely, schema), "likely")
 
     def confirm(part: pd.DataFrame) -> pd.DataFrame:
@@ -171,7 +174,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         sets: dict[int, np.ndarray] = {}
         get = lambda k: sets[k] if k in sets else sets.setdefault(k, shingle_set(text[k], words))
         out = []
-        for i, others in _open_rows(_signatures(part["sig"]), group, least):
+        for i, others in _open_rows(_signatures(part["sig"]), group, least, int(part["band"].iloc[0])):
             for k in others:
                 if group[i] != group[k] and similar(get(i), get(k), percent):
                     out.append((ids[i], ids[k]))
