@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, because $ also matches before a final line break.
 # A zipcode is four ASCII digits followed by one capital letter written twice.
-ZIPCODE_PATTERN = r"^[0-9]{4}([A-Z])\1$"
+ZIPCODE_PATTERN = r"^[0-9]{4}([A-Z])\1\z"
 
 # Tracking numbers are this prefix followed by exactly ten digits.
 TRACKING_PREFIX = "JVLG"
-TRACKING_PATTERN = r"^JVLG[0-9]{10}$"
+TRACKING_PATTERN = r"^JVLG[0-9]{10}\z"
 
-SIGNED_DECIMAL_PATTERN = r"^-?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+SIGNED_DECIMAL_PATTERN = r"^-?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def tracking_number(n: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Accepted wire form: date, 'T', time, an optional fraction of one to six
 # digits and an optional trailing 'Z'.
-ISO_WIRE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?$"
+ISO_WIRE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z"
 
 # Parcel messages carry times cut to milliseconds with a 'Z' suffix.
 PARCEL_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -28,8 +28,12 @@ def parse_wire_time(text: Column) -> Column:
 
 
 def utc_wall(ts: Column) -> Column:
-    """The UTC wall-clock reading of an instant, as a zone-less timestamp."""
-    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp"))
+    """The UTC wall-clock reading of an instant, as a zone-less timestamp.
+
+    Taken from microseconds since 1970, so that the hour that a session's time
+    zone repeats in autumn stays unambiguous."""
+    seconds = (F.unix_micros(ts.cast("timestamp")).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
 
 
 def utc_date(ts: Column) -> Column:

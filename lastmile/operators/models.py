@@ -89,19 +89,20 @@ def daily_area_volume(parcels: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("total_dimensions"), F.lit(0)).alias("volume")))
 
 
-def weekday_forecast(daily: DataFrame, horizon_days: int = 7, weeks: int = 4) -> DataFrame:
+def weekday_forecast(daily: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Forecast each area's parcels and volume for the ``horizon_days`` after
-    the last day of history as the mean of the same weekday over the last
-    ``weeks`` weeks (days without parcels count as zero)."""
-    last_day = daily.select(F.max("day")).scalar()
-    window_start = F.date_sub(last_day, 7 * weeks - 1)
-    recent = daily.where(F.col("day") >= window_start)
-    per_weekday = (recent.groupBy("area", F.dayofweek("day").alias("weekday"))
-                   .agg((F.sum("n_parcels") / F.lit(float(weeks))).alias("forecast_parcels"),
-                        (F.sum("volume") / F.lit(float(weeks))).alias("forecast_volume")))
-    days = (daily.agg(F.max("day").alias("_last"))
-            .select(F.explode(F.sequence(F.date_add("_last", 1),
-                                         F.date_add("_last", horizon_days))).alias("day"))
-            .withColumn("weekday", F.dayofweek("day")))
-    return (per_weekday.join(F.broadcast(days), "weekday")
-            .select("area", "day", "forecast_parcels", "forecast_volume"))
+    the last day of history: the mean of the same weekday over the whole
+    history, where days without parcels count as zero. One row per area and day."""
+    first, last = (daily.select(f("day")).scalar() for f in (F.min, F.max))
+    weekday = F.pmod(F.datediff("day", F.lit("1970-01-01").cast("date")), F.lit(7))
+    sums = (daily.groupBy("area", weekday.alias("weekday"))
+            .agg(F.sum("n_parcels").alias("parcels"), F.sum("volume").alias("volume")))
+    days = (daily.select("area").distinct()
+            .select("area", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days))).alias("day"))
+            .withColumn("weekday", weekday))
+    # How often the forecast day's weekday occurs from the first to the last day of history.
+    back = F.pmod(F.datediff(last, "day"), F.lit(7))
+    times = F.floor((F.datediff(last, first) - back) / 7) + 1
+    mean = lambda c: F.when(times > 0, F.coalesce(F.col(c), F.lit(0)) / times).otherwise(F.lit(0.0))
+    return days.join(sums, ["area", "weekday"], "left").select(
+        "area", "day", mean("parcels").alias("forecast_parcels"), mean("volume").alias("forecast_volume"))

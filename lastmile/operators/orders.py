@@ -28,6 +28,13 @@ _LINES_SCHEMA = r"^ARRAY<OBJECT<(.*, )?item_id: BIGINT(, .*)?>>$"
 _QUANTITY_FIELD = r"(<|, )quantity: BIGINT(, |>)"
 
 
+def _fields_are_integers(lines):
+    """True when ``item_id`` and ``quantity`` of every element are JSON integers themselves."""
+    parts = F.try_variant_get(lines, "$", "array<struct<item_id:variant,quantity:variant>>")
+    return F.forall(parts, lambda p: (F.schema_of_variant(p["item_id"]) == "BIGINT")
+                    & (F.schema_of_variant(p["quantity"]) == "BIGINT"))
+
+
 def _lines_ok(arr_schema, typed):
     """True when every element is an object with integer item_id and quantity
     that fit 32 bits: the merged schema of the elements types both keys as
@@ -71,7 +78,9 @@ def decode_orders(feed: DataFrame) -> DataFrame:
         F.try_variant_get(F.col("_it"), "$", ORDER_LINES_DDL).alias("_typed"))
     items_ok = (F.col("_it_kind").isNull()
                 | (F.col("_it_kind").startswith("ARRAY")
-                   & _lines_ok(F.col("_it_kind"), F.col("_typed"))))
+                   & _lines_ok(F.col("_it_kind"), F.col("_typed"))
+                   # The merged type can't tell a line's fields from those of an object nested in it.
+                   & F.when(F.col("_it_kind").rlike("OBJECT<.*OBJECT<"), _fields_are_integers(F.col("_it"))).otherwise(True)))
     checked = arrays.select(
         "msg_partition", "msg_offset", "msg_ts", "msg_value", "raw_json", "_v", "_zc", "_typed",
         J.is_integer(F.col("_oid")).alias("_oid_ok"),

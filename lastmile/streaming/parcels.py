@@ -86,5 +86,6 @@ def start_parcel_stream(spark: SparkSession, order_stream: DataFrame, items, out
 
 
 def console_tap(df: DataFrame, batch_id: int) -> None:
-    """Show a batch of messages untruncated, as a console sink would."""
-    df.show(n=1000, truncate=False)
+    """Print every message of a batch as a JSON line, one partition at a time."""
+    for row in df.select(F.to_json(F.struct("*"))).toLocalIterator():
+        print(row[0])

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lastmile.operators import models
 from lastmile.plans import jobs, queries
 from lastmile.plans.refresh import Logs, read_report, refresh_report
 from lastmile.session import run_folder
@@ -103,17 +104,14 @@ def test_failure_model_scores_open_parcels(spark, data_dir):
     assert set(scored.order_id) == open_ids
 
 
-def test_forecast_is_the_weekday_mean_of_the_last_four_weeks(spark, data_dir):
-    folder = f"{data_dir}/sf0.01"
-    got = queries.daily_volume_forecast(spark, folder).toPandas()
-    parcels = queries._first_parcels(spark, folder).toPandas()
-    parcels["area"] = parcels.zipcode.where(parcels.zipcode.str.len() >= 2).str[:2].fillna("??")
-    parcels["day"] = pd.to_datetime(parcels.order_ts).dt.normalize()
-    last = parcels.day.max()
-    recent = parcels[parcels.day > last - pd.Timedelta(days=28)]
-    for row in got.sample(min(40, len(got)), random_state=1).itertuples():
-        day = pd.Timestamp(row.day)
-        same_weekday = recent[(recent.area == row.area) & (recent.day.dt.dayofweek == day.dayofweek)]
-        assert abs(row.forecast_parcels - len(same_weekday) / 4) < 1e-9
-        assert abs(row.forecast_volume - same_weekday.total_dimensions.fillna(0).sum() / 4) < 1e-6
-    assert len(got.day.unique()) == 7 and got.day.min() == (last + pd.Timedelta(days=1)).date()
+def test_forecast_is_the_weekday_mean_of_the_whole_history(spark):
+    day = pd.Timestamp("2024-03-04")  # a Monday
+    # Area 10 has parcels every day for 15 days, area 20 on the first Tuesday alone.
+    rows = [("10", (day + pd.Timedelta(days=k)).date(), k + 1, 10 * k) for k in range(15)] + [("20", pd.Timestamp("2024-03-05").date(), 4, 8)]
+    daily = spark.createDataFrame(rows, "area string, day date, n_parcels long, volume long")
+    got = {(r.area, str(r.day)): (r.forecast_parcels, r.forecast_volume) for r in models.weekday_forecast(daily).collect()}
+    assert len(got) == 14
+    assert got["10", "2024-03-25"] == (8.0, 70.0)  # Mondays 4, 11 and 18 March
+    assert got["10", "2024-03-19"] == (5.5, 45.0)
+    assert got["20", "2024-03-19"] == (2.0, 4.0)
+    assert got["20", "2024-03-20"] == (0.0, 0.0)
