@@ -39,11 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with placeholders for personal data and for terms that disclose it."""
-    found = find_personal_data(docs).where(F.size("spans") > 0).select(
-        "doc_id", masked(F.col("text"), F.col("spans")).alias("hidden"))
-    joined = docs.join(found, "doc_id", "left").withColumn("text", F.coalesce("hidden", "text"))
-    changed = joined.withColumn("n_chars", F.when(F.col("hidden").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return changed.select(*docs.columns)
+    whole = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), F.isnull("text").alias("missing"))
+    found = find_personal_data(whole, "row", "missing").withColumn("hidden", masked(F.col("text"), F.col("spans")))
+    changed = {"text": F.when(~F.col("missing"), F.col("hidden")),
+               "n_chars": F.when(F.size("spans") > 0, F.length("hidden").cast("long")).otherwise(F.col("row.n_chars"))}
+    return found.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -98,13 +98,13 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     return joined.groupBy("term").agg(F.max(share).alias("disclosure")).where(f"disclosure >= {GENERALISE}")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and all ``spans`` (kind, start, end, value) of every whole text.
+def find_personal_data(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id``, ``text``, all ``spans`` (kind, start, end, value) of every whole text and the columns ``more``.
 
     Spans of disclosing terms have the kind ``term`` or, to be removed, ``secret``,
     and follow those of the patterns. Null texts count as empty. ``doc_id`` is unique.
     """
-    found = texts(docs).withColumn("spans", base_spans(F.col("text")))
+    found = texts(docs, *more).withColumn("spans", base_spans(F.col("text")))
     terms = written(disclosing_terms(found), "terms")
     if terms.isEmpty():
         return found
@@ -112,9 +112,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     held = dimension_join(words, terms, "term", "inner").groupBy("doc_id").agg(*[
         F.array_join(F.sort_array(F.collect_set(F.when(which, F.col("term")))), "|").alias(kind)
         for kind, which in (("term", F.col("disclosure") < REMOVE), ("secret", F.col("disclosure") >= REMOVE))])
-    more = [F.when(F.length(kind) > 0, _matches(F.col("text"), kind, F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(kind), F.lit(r")(?!\p{L})"))))
-            .otherwise(F.array().cast(_SPANS)) for kind in ("term", "secret")]
-    return found.join(held, "doc_id", "left").select("doc_id", "text", F.concat("spans", *more).alias("spans"))
+    of_terms = [F.when(F.length(kind) > 0, _matches(F.col("text"), kind, F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(kind), F.lit(r")(?!\p{L})"))))
+                .otherwise(F.array().cast(_SPANS)) for kind in ("term", "secret")]
+    return found.join(held, "doc_id", "left").select("doc_id", "text", F.concat("spans", *of_terms).alias("spans"), *more)
 
 
 def masked(text: Column, spans: Column) -> Column:

@@ -12,9 +12,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` alone; a null text counts as empty."""
-    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+def texts(docs: DataFrame, *more: str) -> DataFrame:
+    """``doc_id``, ``text`` and the columns ``more`` alone; a null text counts as empty."""
+    return docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

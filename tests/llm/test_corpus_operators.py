@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lastmile.llm import buckets, disclosure, fingerprints, idcoder, idfiles, licences, minhash, pieces, toxicity, urls, vectors
 
@@ -55,6 +56,34 @@ def test_near_duplicates_link_copies_and_leave_the_rest(docs, spark):
     assert minhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    """Many texts around the threshold share buckets, which small cells and Arrow batches cut."""
+    monkeypatch.setattr(minhash, "BLOCK", 8)
+    rng = np.random.default_rng(11)
+    texts = []
+    for k in range(150):
+        words = [f"{'ab'[k % 2]}{n}" for n in range(80)]
+        for at in rng.choice(80, rng.integers(0, 8), replace=False):
+            words[at] = f"x{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 13)
+    try:
+        got = {r.doc_id: r.component_id for r in minhash.near_duplicates(table, words=2).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert 2 < len(set(group)) < 150
+    assert [got[k] for k in range(150)] == group
+
+
 def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 6))
@@ -163,4 +192,6 @@ def test_pipeline_keeps_clean_documents(docs, spark, tmp_path):
         assert kept.dtypes == table.dtypes
     texts = {r.doc_id // 1000: r.text for r in kept.collect()}
     assert set(texts) == set(range(12)) - {1, 2, 10} and texts[8].startswith("Mail [email]") and texts[3] is None
+    twice = corpus_pipeline.hide_personal_data(spark, table.union(table).withColumn("spans", F.lit(1)), str(tmp_path))
+    assert twice.count() == 24 and twice.columns == [*table.columns, "spans"]  # repeated ids don't multiply rows
     assert {r.doc_id // 1000 for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(texts)
