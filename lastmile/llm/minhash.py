@@ -8,8 +8,9 @@ likely pairs together. Texts with equal shingle sets are handled as one.
 Links are confirmed on full shingle sets in two steps that never list all pairs
 of a group. First, each text is checked against one partner only, the smallest
 id that it meets in most bands; that ties nearly all copies together. Then only
-buckets that still hold unconnected texts are compared, in blocks of bounded
-size that return a spanning forest of the confirmed links.
+buckets that still hold unconnected texts are compared: each text outside a
+bucket's largest group with the others, in cells of bounded size that return
+a spanning forest of the confirmed links.
 """
 
 from __future__ import annotations
@@ -104,27 +105,53 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return with_text.select("a", "b", "s", "t").mapInPandas(check, "a bigint, b bigint")
 
 
-def _blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Copies each row into the block pairs of its bucket that need it."""
-    dealt = rows.join(sizes, "key").withColumn("k", F.expr("int(pmod(xxhash64(doc_id), blocks))"))
-    return dealt.withColumn("o", F.explode(F.expr("sequence(0, blocks - 1)"))).select(
-        *rows.columns, F.least("k", "o").alias("i"), F.greatest("k", "o").alias("j"), "k")
-
-
-def _signatures(values: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(values), dtype=np.uint8).reshape(-1, LENGTH)
-
-
-def _open_rows(sig: np.ndarray, group: np.ndarray, least: float, band: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row, the later rows of other groups whose signatures agree in at least ``least``
-    places and share no band before ``band``, so that one bucket alone handles each pair."""
-    for i in range(len(sig) - 1):
-        same = sig[i + 1:] == sig[i]
-        found = np.flatnonzero((same.sum(axis=1) >= least) & (group[i + 1:] != group[i]))
-        if len(found):
-            found = found[~same[found, :band * ROWS].reshape(len(found), band, ROWS).all(axis=2).any(axis=1)]
-        if len(found):
-            yield i, found + i + 1
+def _in_cells(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Copies each bucket's rows into cells ``i``, ``j``, so that each row outside
+    the bucket's largest group meets every row of the bucket once, as ``stray``."""
+    dealt = rows.join(sizes, "key").withColumn("h", F.xxhash64("doc_id"))
+    every = dealt.select(*rows.columns, F.lit(False).alias("stray"), F.explode(F.expr("sequence(0, strays - 1)")).alias("i"),
+                         F.expr("int(pmod(h, chunks))").alias("j"))
+    strays = dealt.where("group <> main").select(*rows.columns, F.lit(True).alias("stray"), F.expr("int(pmod(h, strays))").alias("i"),
+                                                 F.explode(F.expr("sequence(0, chunks - 1)")).alias("j"))
+    return every.unionByName(strays)
+
+
+def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Batches of sorted rows, cut where a cell ends, with the bounds of their cells."""
+    rest = None
+    for b in batches:
+        b = b if rest is None else pd.concat([rest, b], ignore_index=True)
+        cell = b[["key", "i", "j"]].to_numpy()
+        edges = [0, *(np.flatnonzero((cell[1:] != cell[:-1]).any(axis=1)) + 1).tolist()]
+        yield b, list(zip(edges, edges[1:]))
+        rest = b.iloc[edges[-1]:]
+    if rest is not None and len(rest):
+        yield rest.reset_index(drop=True), [(0, len(rest))]
+
+
+def _by_cell(rows: DataFrame) -> DataFrame:
+    return rows.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j")
+
+
+def _open_pairs(b: pd.DataFrame, cells: list[tuple[int, int]], least: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each stray row, the rows of other groups in its cell whose signatures agree in at least
+    ``least`` places and share no band before the cell's, so that one bucket alone handles each pair."""
+    ids, stray, band = b["doc_id"].to_numpy(), b["stray"].to_numpy(), b["band"].to_numpy()
+    group, main = b["group"].to_numpy(), b["main"].to_numpy()
+    for start, end in cells:
+        left, right = (start + np.flatnonzero(stray[start:end] == side) for side in (True, False))
+        if not len(left) or not len(right):
+            continue
+        sig = np.frombuffer(b"".join(b["sig"].iloc[right]), dtype=np.uint8).reshape(-1, LENGTH)
+        # Two strays meet twice; the smaller id leads.
+        in_main = group[right] == main[right]
+        for i in left:
+            at = np.flatnonzero((group[right] != group[i]) & (in_main | (ids[right] > ids[i])))
+            same = sig[at] == np.frombuffer(b["sig"].iat[i], dtype=np.uint8)
+            near = same.sum(axis=1) >= least
+            near[near] = ~same[near, :band[i] * ROWS].reshape(near.sum(), band[i], ROWS).all(axis=2).any(axis=1)
+            if near.any():
+                yield i, right[at[near]]
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -156,32 +183,39 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         onward = label.toDF("group", "next")
         label = written(label.join(onward, "group", "left").select("doc_id", F.coalesce("next", "group").alias("group")), "groups")
     grouped = met.select("key", "band", "doc_id").join(label, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
-    unsettled = grouped.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi"), F.count(F.lit(1)).alias("n")).where("lo < hi")
-    sizes = written(unsettled.select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")), "unsettled")
-    rows = grouped.join(sizes.select("key"), "key").join(reps.select("doc_id", "sig"), "doc_id").select("key", "band", "doc_id", "group", "sig")
-
-    def likely(part: pd.DataFrame) -> pd.DataFrame:
-        found = np.zeros(len(part), dtype=bool)
-        for i, others in _open_rows(_signatures(part["sig"]), part["group"].to_numpy(), least, int(part["band"].iloc[0])):
-            found[i] = found[others] = True
-        return part.loc[found, ["key", "band", "i", "j", "doc_id", "group", "sig"]]
-
-    schema = "key bigint, band int, i int, j int, doc_id bigint, group bigint, sig binary"
-    likely_rows = written(_blocks(rows, sizes).groupBy("key", "i", "j").applyInPandas(likely, schema), "likely")
-
-    def confirm(part: pd.DataFrame) -> pd.DataFrame:
-        ids, group, text = part["doc_id"].to_numpy(), part["group"].to_numpy().copy(), part["text"].to_numpy()
-        sets: dict[int, np.ndarray] = {}
-        get = lambda k: sets[k] if k in sets else sets.setdefault(k, shingle_set(text[k], words))
-        out = []
-        for i, others in _open_rows(_signatures(part["sig"]), group, least, int(part["band"].iloc[0])):
-            for k in others:
-                if group[i] != group[k] and similar(get(i), get(k), percent):
-                    out.append((ids[i], ids[k]))
-                    group[group == group[k]] = group[i]
-        return pd.DataFrame(out, columns=["a", "b"])
-
-    more = likely_rows.join(docs, "doc_id").groupBy("key", "i", "j").applyInPandas(confirm, "a bigint, b bigint")
+    by_group = grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"))
+    unsettled = by_group.groupBy("key").agg(F.sum("n").alias("all"), F.max("n").alias("most"), F.max_by("group", F.struct("n", "group")).alias("main"))
+    sizes = written(unsettled.where("most < all").select(
+        "key", "main", F.ceil(F.col("all") / BLOCK).cast("int").alias("chunks"),
+        F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("strays")), "unsettled")
+    rows = (grouped.join(sizes.select("key", "main"), "key").join(reps.select("doc_id", "sig"), "doc_id")
+            .select("key", "band", "doc_id", "group", "main", "sig"))
+
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b, cells in _whole_cells(batches):
+            found = np.zeros(len(b), dtype=bool)
+            for i, others in _open_pairs(b, cells, least):
+                found[i] = found[others] = True
+            yield b[found]
+
+    dealt = _by_cell(_in_cells(rows, sizes.drop("main")))
+    likely_rows = written(dealt.mapInPandas(likely, dealt.schema), "likely")
+
+    def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b, cells in _whole_cells(batches):
+            ids, text, out = b["doc_id"].to_numpy(), b["text"].to_numpy(), []
+            for cell in cells:
+                sets: dict[int, np.ndarray] = {}
+                get = lambda k: sets[ids[k]] if ids[k] in sets else sets.setdefault(ids[k], shingle_set(text[k], words))
+                group = b["group"].to_numpy().copy()
+                for i, others in _open_pairs(b, [cell], least):
+                    for k in others:
+                        if group[i] != group[k] and similar(get(i), get(k), percent):
+                            out.append((ids[i], ids[k]))
+                            group[group == group[k]] = group[i]
+            yield pd.DataFrame(out, columns=["a", "b"])
+
+    more = _by_cell(likely_rows.join(docs, "doc_id")).mapInPandas(confirm, "a bigint, b bigint")
     whole = components(links.unionByName(more)).withColumnRenamed("id", "rep")
     return members.join(whole, "rep", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "rep").alias("component_id"),
