@@ -17,6 +17,7 @@ from lastmile.functions.text import (TRACKING_PATTERN, signed_long, strip_spaces
 from lastmile.operators.common import REPLY_ARRIVAL, first_by, keep_where, last_by, spread
 from lastmile.operators.sequence import consecutive_rank
 
+LAST_NUMBER = 9_999_999_999  # the largest of ten digits
 LEDGER_COLUMNS = ["reply_id", "sent_at", "order_id", "tracking_number"]
 
 
@@ -85,9 +86,12 @@ def tracking_next_number(ledger: DataFrame) -> DataFrame:
 
 def assign_numbers(candidates: DataFrame, last: Column, order: list[str]) -> DataFrame:
     """Number ``candidates`` (one row per order id) consecutively by
-    ``order`` after ``last``: the i-th gets ``last + i``."""
-    ranked = consecutive_rank(candidates, order)
-    return ranked.select("*", tracking_number(last + F.col("rank")).alias("tracking_number"))
+    ``order`` after ``last``: the i-th gets ``last + i``. Fails once ten
+    digits are used up, since later numbers would not be read back."""
+    number = last + F.col("rank")
+    checked = F.when(number <= LAST_NUMBER, tracking_number(number)).otherwise(
+        F.raise_error(F.lit("tracking numbers of ten digits are used up")))
+    return consecutive_rank(candidates, order).select("*", checked.alias("tracking_number"))
 
 
 def parcel_orders(orders: DataFrame) -> DataFrame:

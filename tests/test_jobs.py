@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lastmile.operators import models
+from lastmile.operators import models, tracking
 from lastmile.plans import jobs, queries
+from lastmile.plans.publish import publish_orders
 from lastmile.plans.refresh import Logs, read_report, refresh_report
 from lastmile.session import run_folder
 from lastmile.sources.tables import read_table
@@ -115,3 +116,22 @@ def test_forecast_is_the_weekday_mean_of_the_whole_history(spark):
     assert got["10", "2024-03-19"] == (5.5, 45.0)
     assert got["20", "2024-03-19"] == (2.0, 4.0)
     assert got["20", "2024-03-20"] == (0.0, 0.0)
+
+
+def test_numbering_stops_when_ten_digits_are_used_up(spark):
+    # A made-up ledger with one number left.
+    ledger = spark.createDataFrame([(1, "JVLG9999999998")], "order_id bigint, tracking_number string")
+    orders = spark.sql("SELECT id AS order_id, 1 AS line_count, timestamp'2024-01-01' AS order_ts FROM range(2, 4)")
+    only = tracking.tracking_assign(orders.where("order_id = 2"), ledger).collect()
+    assert [tuple(r) for r in only] == [(2, "JVLG9999999999")]
+    with pytest.raises(Exception, match="used up"):
+        tracking.tracking_assign(orders, ledger).collect()
+
+
+def test_publishing_twice_keeps_both_sets(spark):
+    out = run_folder(spark, "test-publish")
+    heads = "SELECT bigint({0}) AS order_id, '1234AA' AS zipcode, timestamp'2024-01-01' AS order_ts, " \
+            "array(named_struct('item_id', 1L, 'quantity', 2L)) AS items"
+    for order_id in (1, 2):
+        publish_orders(spark.sql(heads.format(order_id)), out)
+    assert {r.order_id for r in spark.read.parquet(out).collect()} == {1, 2}
