@@ -4,9 +4,12 @@
     python -m lastmile parcel-stream  --tables DIR --out DIR [--every "5 seconds"]
     python -m lastmile order-archive  --tables DIR --out DIR [--every ...]
     python -m lastmile status-ingest  --tables DIR --out DIR [--every ...]
-    python -m lastmile carrier-replies --tables DIR --out DIR
+    python -m lastmile carrier-replies --tables DIR --out DIR [--every ...]
     python -m lastmile item-refresh   --tables DIR --out DIR
-    python -m lastmile refresh        --tables DIR --out DIR [--every-minutes 5]
+    python -m lastmile refresh        --tables DIR --out DIR [--every "5 minutes"]
+    python -m lastmile missed-parcels --tables DIR --out DIR
+    python -m lastmile order-repair   --tables DIR --out DIR
+    python -m lastmile dispatch       --tables DIR --out DIR --carrier URL
 
 ``--tables`` is the folder holding the log tables; ``--out`` the folder the
 job writes to (its checkpoints, tables and cursors live there, so a second
@@ -18,8 +21,6 @@ from __future__ import annotations
 
 import argparse
 import json
-import time
-from dataclasses import asdict
 
 from lastmile.session import build_session
 
@@ -31,16 +32,18 @@ def _trigger(every: str | None) -> dict:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m lastmile")
     parser.add_argument("job", choices=["parcel-batch", "parcel-stream", "order-archive",
-                                        "status-ingest", "carrier-replies", "item-refresh", "refresh"])
+                                        "status-ingest", "carrier-replies", "item-refresh", "refresh",
+                                        "missed-parcels", "order-repair", "dispatch"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
     parser.add_argument("--every", default=None, help="stream trigger interval, e.g. '5 seconds'")
-    parser.add_argument("--every-minutes", type=float, default=None, help="repeat the refresh")
+    parser.add_argument("--carrier", default=None, help="address that dispatch posts parcels to")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
     spark = build_session(f"lastmile-{args.job}", master=args.master)
-    from lastmile.plans import jobs
+    from lastmile.operators.orders import valid_orders
+    from lastmile.plans import dispatch, jobs, messages, queries
     from lastmile.sources.tables import read_table, stream_table
     from lastmile.streaming import jobs as streams
     from lastmile.streaming.parcels import console_tap, start_parcel_stream
@@ -51,17 +54,15 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "item-refresh":
         print(jobs.run_item_master_refresh(spark, args.tables, f"{args.out}/items"))
     elif args.job == "carrier-replies":
-        from lastmile.operators.orders import valid_orders
-
-        batch_id = int(time.time())
-        jobs.ingest_carrier_replies(read_table(spark, args.tables, "carrier_replies"),
-                                    valid_orders(read_table(spark, args.tables, "order_feed")),
-                                    args.out, batch_id)
+        run_to_end(start(stream_table(spark, args.tables, "carrier_replies"),
+                         lambda df, bid: jobs.ingest_carrier_replies(
+                             df, valid_orders(read_table(spark, args.tables, "order_feed")), args.out, bid),
+                         f"{args.out}/checkpoint", trigger=_trigger(args.every)))
     elif args.job == "parcel-stream":
-        queries = start_parcel_stream(spark, stream_table(spark, args.tables, "order_feed"),
-                                      read_table(spark, args.tables, "item_master"), args.out,
+        started = start_parcel_stream(spark, stream_table(spark, args.tables, "order_feed"),
+                                      lambda: read_table(spark, args.tables, "item_master"), args.out,
                                       trigger=_trigger(args.every), tap=console_tap)
-        print(json.dumps(run_to_end(*queries)))
+        print(json.dumps(run_to_end(*started)))
     elif args.job == "order-archive":
         run_to_end(start(stream_table(spark, args.tables, "order_feed"),
                          lambda df, bid: streams.archive_batch(df, args.out, bid),
@@ -71,12 +72,14 @@ def main(argv: list[str] | None = None) -> None:
                          lambda df, bid: jobs.status_ingest_batch(df, args.out, bid),
                          f"{args.out}/checkpoint", trigger=_trigger(args.every)))
     elif args.job == "refresh":
-        while True:
-            result = jobs.analytics_refresh(spark, args.tables, f"{args.out}/report", f"{args.out}/cursors")
-            print(json.dumps(asdict(result)))
-            if not args.every_minutes:
-                break
-            time.sleep(args.every_minutes * 60)
+        run_to_end(streams.refresh_from_streams(spark, args.tables, args.out, _trigger(args.every)))
+    elif args.job == "missed-parcels":
+        messages.send_missed_parcels(spark, args.tables, args.out)
+    elif args.job == "order-repair":
+        messages.send_repaired_orders(spark, args.tables, args.out)
+    elif args.job == "dispatch":
+        dispatch.dispatch_parcels(queries.parcel_totals(spark, args.tables), queries.order_decode(spark, args.tables),
+                                  dispatch.posting_to(args.carrier), args.out)
     spark.stop()
 
 

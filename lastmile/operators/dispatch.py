@@ -45,9 +45,14 @@ def http_client(url: str, timeout_s: float = 10.0) -> Callable[[], Post]:
 
 
 def carrier_dispatch(messages: DataFrame, client_factory: Callable[[], Post],
-                     partitions: int | None = None) -> DataFrame:
+                     partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """One reply row per parcel message (key, value): the reference sent,
-    when, the HTTP status, body, transport error and elapsed milliseconds."""
+    when, the HTTP status, body, transport error and elapsed milliseconds,
+    after the message columns that ``keep`` names.
+
+    Each action on the result posts again: write it once and read that."""
+    keep = keep or []
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         post = client_factory()
         for pdf in batches:
@@ -60,11 +65,11 @@ def carrier_dispatch(messages: DataFrame, client_factory: Callable[[], Post],
                 rows.append((key, sent, code, body, error, elapsed))
             out = pd.DataFrame(rows, columns=["order_ref", "sent_at", "status_code", "body", "error",
                                               "elapsed_ms"])
-            yield out.astype({"status_code": "Int32", "elapsed_ms": "Int32"})
+            out = out.astype({"status_code": "Int32", "elapsed_ms": "Int32"})
+            yield pd.concat([pdf[keep], out], axis=1)
 
-    source = messages.select("key", "value")
+    source = messages.select(*keep, "key", "value")
     if partitions:
         source = source.repartition(partitions)
-    return source.mapInPandas(run, REPLY_SCHEMA)
-
-
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in source.schema if f.name in keep]
+    return source.mapInPandas(run, ", ".join([*kept, REPLY_SCHEMA]))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lastmile.functions import json as J
+from lastmile.functions.text import DIGITS_PATTERN
 from lastmile.functions.time import ORDER_TIME_FORMAT, format_utc, parse_wire_time
 from lastmile.operators.common import ORDER_ARRIVAL, first_by, keep_where, spread
 from lastmile.schemas import ORDER_LINES_DDL
@@ -48,6 +49,13 @@ def _lines_ok(arr_schema, typed):
     return empty | (shaped & typed.isNotNull() & complete)
 
 
+def _order_lines_ok(kind, typed, lines):
+    """``_lines_ok`` for a variant of any kind. The merged type can't tell a line's
+    fields from those of an object nested in it, so those lines are read one by one."""
+    nested = F.when(kind.rlike("OBJECT<.*OBJECT<"), _fields_are_integers(lines)).otherwise(True)
+    return kind.startswith("ARRAY") & _lines_ok(kind, typed) & nested
+
+
 def decode_orders(feed: DataFrame) -> DataFrame:
     """Every record of the order feed with its decoded fields or a reject reason.
 
@@ -76,11 +84,7 @@ def decode_orders(feed: DataFrame) -> DataFrame:
         "*", F.when(F.col("_it").isNotNull() & ~F.is_variant_null(F.col("_it")),
                     J.kind(F.col("_it"))).alias("_it_kind"),
         F.try_variant_get(F.col("_it"), "$", ORDER_LINES_DDL).alias("_typed"))
-    items_ok = (F.col("_it_kind").isNull()
-                | (F.col("_it_kind").startswith("ARRAY")
-                   & _lines_ok(F.col("_it_kind"), F.col("_typed"))
-                   # The merged type can't tell a line's fields from those of an object nested in it.
-                   & F.when(F.col("_it_kind").rlike("OBJECT<.*OBJECT<"), _fields_are_integers(F.col("_it"))).otherwise(True)))
+    items_ok = F.col("_it_kind").isNull() | _order_lines_ok(F.col("_it_kind"), F.col("_typed"), F.col("_it"))
     checked = arrays.select(
         "msg_partition", "msg_offset", "msg_ts", "msg_value", "raw_json", "_v", "_zc", "_typed",
         J.is_integer(F.col("_oid")).alias("_oid_ok"),
@@ -152,10 +156,6 @@ def first_orders(orders: DataFrame, cols: list[str] | None = None) -> DataFrame:
     return first_by(orders, ["order_id"], list(ORDER_ARRIVAL), cols)
 
 
-def first_valid_orders(feed: DataFrame) -> DataFrame:
-    return first_orders(valid_orders(feed))
-
-
 def duplicate_orders(feed: DataFrame) -> DataFrame:
     """Every valid record whose order id was already seen, with the first
     record of that id and whether its bytes equal the first's.
@@ -181,6 +181,33 @@ def duplicate_orders(feed: DataFrame) -> DataFrame:
          & (F.col("_len") == F.col("_first_len"))).alias("same_content"))
 
 
+def repaired_orders(feed: DataFrame) -> DataFrame:
+    """Records in the shape that the producers' manual shows, rewritten in wire format.
+
+    That shape quotes ``order_id`` and names the line array ``items``, so
+    ``decode_orders`` rejects it. Zipcode and time text are kept exactly; other
+    fields are left out. Records with anything else wrong give no row.
+    """
+    text = J.utf8_text(F.col("msg_value"))
+    fields = F.try_variant_get(J.parse(text), "$", "struct<order_id:variant,zipcode:variant,items:variant,timestamp:variant>")
+    split = spread(feed).select("msg_partition", "msg_offset", fields.alias("_f")).select("msg_partition", "msg_offset", "_f.*")
+    as_text = lambda c: F.when(J.is_string(F.col(c)), J.as_string(F.col(c)))
+    read = split.select(
+        "msg_partition", "msg_offset", as_text("order_id").alias("_oid"), as_text("zipcode").alias("zipcode"),
+        (F.col("zipcode").isNull() | F.is_variant_null("zipcode") | J.is_string(F.col("zipcode"))).alias("_zip_ok"),
+        as_text("timestamp").alias("timestamp"), "items", J.kind(F.col("items")).alias("_kind"),
+        F.try_variant_get("items", "$", ORDER_LINES_DDL).alias("item_id"))
+    judged = read.select(
+        "msg_partition", "msg_offset", "zipcode", "item_id", "timestamp",
+        F.when(F.col("_oid").rlike(DIGITS_PATTERN), F.col("_oid").try_cast("long")).alias("order_id"),
+        (F.col("_zip_ok") & parse_wire_time(F.col("timestamp")).isNotNull()
+         & _order_lines_ok(F.col("_kind"), F.col("item_id"), F.col("items"))).alias("_ok"))
+    value = F.to_json(F.struct("order_id", "zipcode", "item_id", "timestamp"), {"ignoreNullFields": "false"})
+    good = keep_where(judged, F.col("_ok") & F.col("order_id").isNotNull(),
+                      ["msg_partition", "msg_offset", "order_id", "zipcode", "item_id", "timestamp"])
+    return good.select("msg_partition", "msg_offset", "order_id", value.alias("value"))
+
+
 def nest_orders(heads: DataFrame, lines: DataFrame) -> DataFrame:
     """Nested order documents from flat heads and lines.
 

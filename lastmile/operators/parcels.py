@@ -68,15 +68,15 @@ def first_record_parcels(feed: DataFrame, items: DataFrame) -> DataFrame:
     return parcel_totals(measured_lines(first, items)).select(*TOTAL_COLUMNS)
 
 
-def parcel_encode(parcels_df: DataFrame) -> DataFrame:
+def parcel_encode(parcels_df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Parcels as keyed wire messages: key is the order id as text; value is
     compact JSON with order_id, zipcode, dimensions, weight and creation_date
     (UTC, cut to milliseconds, 'Z'). Null fields are left out; cost is not
-    sent."""
+    sent. ``keep`` names parcel columns to return beside the message."""
     value = F.to_json(F.struct(
         F.col("order_id").alias("order_id"),
         F.col("zipcode").alias("zipcode"),
         F.col("total_dimensions").alias("dimensions"),
         F.col("total_weight").alias("weight"),
         format_utc(F.col("order_ts"), PARCEL_TIME_FORMAT).alias("creation_date")))
-    return parcels_df.select(F.col("order_id").cast("string").alias("key"), value.alias("value"))
+    return parcels_df.select(*(keep or []), F.col("order_id").cast("string").alias("key"), value.alias("value"))

@@ -1,6 +1,6 @@
 """Global order statistics without moving all rows into one partition.
 
-Both operators range-partition rows by a unique sort key, work inside each
+All operators range-partition rows by a unique sort key, work inside each
 partition in sorted order, and carry a small per-partition summary (one row
 per partition, so broadcasting it is bounded by the partition count) across
 partitions. A key value holding many rows does not matter because the sort
@@ -72,3 +72,37 @@ def running_max_before(df: DataFrame, order: Sequence[str], value: str,
     return (inside.join(F.broadcast(carried), "_pid")
             .withColumn(name, F.greatest("_inside", "_carry"))
             .drop("_pid", "_mid", "_inside", "_carry"))
+
+
+def numbered_within(df: DataFrame, key: str, order: Sequence[str], value: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Number each key's rows 1, 2, ... by ``order`` as ``seq``, with ``previous``:
+    the ``value`` of the key's row before, null for its first row.
+
+    ``key`` is never null. A key's rows may span many partitions: a partition's
+    first key goes on from the rows that earlier partitions hold of it.
+    """
+    parts = _sorted_partitions(df, [key, *order], partitions)
+    w = Window.partitionBy("_pid").orderBy("_mid")
+    row = F.struct(F.col(key).alias("k"), F.col(value).alias("v"))
+    begins = F.col("_before").isNull() | (F.col("_before.k") != F.col(key))
+    counted = (parts.withColumn("_before", F.lag(row).over(w))
+               .withColumn("_start", F.max(F.when(begins, F.col("_mid"))).over(w)))
+    ends = counted.groupBy("_pid").agg(
+        F.min(key).alias("_first"), F.max(key).alias("_last"),
+        F.max_by(row, "_mid").alias("_end"), (F.max("_mid") - F.max("_start") + 1).alias("_tail"))
+    # One row per partition: rows of its first key in earlier partitions, and the row just before it.
+    same_last = Window.partitionBy("_last").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ends.select("*", F.sum("_tail").over(same_last).alias("_whole"),
+                       F.lag("_end").over(Window.orderBy("_pid")).alias("_entry"))
+    tails = ends.groupBy("_last").agg(F.sum("_tail").alias("_open")).withColumnRenamed("_last", "_first")
+    carried = ends.join(tails, "_first", "left").select(
+        "_pid", "_first", "_entry",
+        F.coalesce(F.when(F.col("_first") == F.col("_last"), F.col("_whole")).otherwise(F.col("_open")),
+                   F.lit(0)).alias("_carry"))
+    goes_on = F.col(key) == F.col("_first")
+    before = F.coalesce("_before", "_entry")
+    return (counted.join(F.broadcast(carried), "_pid")
+            .withColumn("seq", F.col("_mid") - F.col("_start") + 1 + F.when(goes_on, F.col("_carry")).otherwise(0))
+            .withColumn("previous", F.when(before["k"] == F.col(key), before["v"]))
+            .drop("_pid", "_mid", "_before", "_start", "_first", "_entry", "_carry"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lastmile.functions import json as J
 from lastmile.functions.text import (TRACKING_PATTERN, signed_long, strip_spaces,
                                      tracking_number, tracking_value)
-from lastmile.operators.common import REPLY_ARRIVAL, first_by, keep_where, last_by, spread
+from lastmile.operators.common import REPLY_ARRIVAL, keep_where, last_by, spread
 from lastmile.operators.sequence import consecutive_rank
 
 LAST_NUMBER = 9_999_999_999  # the largest of ten digits
@@ -29,15 +29,23 @@ def tracking_request_validate(replies: DataFrame) -> DataFrame:
                           order_id.isNotNull().alias("valid"))
 
 
+def with_accepted(replies: DataFrame) -> DataFrame:
+    """Replies with a struct ``accepted``: the integer ``order_id`` and the string
+    ``tracking_number`` in the body of an HTTP 200 reply, null where there are none."""
+    parsed = replies.withColumn("_v", J.parse(F.when(F.col("status_code") == 200, F.col("body"))))
+    oid, tn = J.field(F.col("_v"), "order_id"), J.field(F.col("_v"), "tracking_number")
+    typed = parsed.withColumn("accepted", F.struct(
+        F.when(J.is_integer(oid), J.as_long(oid)).alias("order_id"),
+        F.when(J.is_string(tn), J.as_string(tn)).alias("tracking_number"))).drop("_v")
+    whole = F.col("accepted.order_id").isNotNull() & F.col("accepted.tracking_number").isNotNull()
+    return typed.withColumn("accepted", F.when(whole, F.col("accepted")))
+
+
 def accepted_responses(replies: DataFrame) -> DataFrame:
     """HTTP 200 replies whose body holds an integer order_id and a string
     tracking_number; both come from the body."""
-    ok = spread(replies.where(F.col("status_code") == 200)).select(
-        "reply_id", "sent_at", J.parse(F.col("body")).alias("_v"))
-    oid, tn = J.field(F.col("_v"), "order_id"), J.field(F.col("_v"), "tracking_number")
-    typed = ok.select("reply_id", "sent_at",
-                      F.when(J.is_integer(oid), J.as_long(oid)).alias("order_id"),
-                      F.when(J.is_string(tn), J.as_string(tn)).alias("tracking_number"))
+    ok = spread(replies.where(F.col("status_code") == 200)).select("reply_id", "sent_at", "status_code", "body")
+    typed = with_accepted(ok).select("reply_id", "sent_at", "accepted.*")
     return keep_where(typed, F.col("order_id").isNotNull() & F.col("tracking_number").isNotNull(),
                       LEDGER_COLUMNS)
 
@@ -140,10 +148,6 @@ def untracked_parcels(orders: DataFrame, replies: DataFrame) -> DataFrame:
                          F.col("_last.error").alias("last_error"))
 
 
-def first_assignment(ledger: DataFrame) -> DataFrame:
-    return first_by(ledger, ["order_id"], list(REPLY_ARRIVAL), ["tracking_number", "sent_at"])
-
-
 def tracking_gaps(ledger: DataFrame) -> DataFrame:
     """Ranges of tracking numbers never assigned between the lowest and the
     highest well-formed number of the ledger.

@@ -7,8 +7,6 @@ read its main output back.
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,10 +128,6 @@ def analytics_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
         rows, "round int, boundary timestamp, n_orders bigint, n_tracked bigint, n_with_status bigint")
 
 
-def sync_summary(result) -> dict:
-    return asdict(result)
-
-
 # Tracking numbers ---------------------------------------------------------
 
 def assign_tracking_round(spark: SparkSession, records: DataFrame, ledger_path: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastmile.operators import approx, catalogue, orders, parcels, quality, reports, statuses, tracking
+from lastmile.operators import approx, catalogue, history, orders, parcels, quality, reports, statuses, tracking
 from lastmile.operators import warehouse
 from lastmile.schemas import REPORT_COLUMNS
 from lastmile.sources.tables import read_table
@@ -247,8 +247,26 @@ def carrier_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx.carrier_latency_quantiles(_replies(spark, folder))
 
 
-def carrier_reply_job_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return _ledger(spark, folder).select(*tracking.LEDGER_COLUMNS)
+# History ------------------------------------------------------------------
+
+def order_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Track and trace: each order's messages, carrier calls and statuses in order of time."""
+    return history.order_timeline(_valid(spark, folder), _replies(spark, folder), _events(spark, folder))
+
+
+def pending_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels with a tracking number and no status yet at the end of each day."""
+    return history.pending_backlog(_ledger(spark, folder), _events(spark, folder))
+
+
+def order_feed_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Order messages lost from the topic, between runs of offsets that are there."""
+    return history.offset_runs(_feed(spark, folder))
+
+
+def parcel_emit_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how long messages wait for the parcel stream's watermark."""
+    return history.emit_delays(_valid(spark, folder))
 
 
 # Statuses -----------------------------------------------------------------

@@ -22,10 +22,14 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
+def definitions() -> str:
+    """The shared definitions as an open WITH clause."""
+    return "WITH " + _strip_comments((SQL_DIR / "_common.sql").read_text()).strip()
+
+
 def statement(name: str) -> str:
     """The full DuckDB statement of query ``name``."""
-    common = _strip_comments((SQL_DIR / "_common.sql").read_text()).strip()
     body = _strip_comments((SQL_DIR / f"{name}.sql").read_text()).strip()
     if body.upper().startswith("WITH "):
-        return f"WITH {common},\n{body[5:]}"
-    return f"WITH {common}\n{body}"
+        return f"{definitions()},\n{body[5:]}"
+    return f"{definitions()}\n{body}"

@@ -18,6 +18,10 @@ bound, and merges what it read:
 Cursors are appended to a cursor table after the data is written, one row
 per log with the largest arrival value read, so a crash before the append
 replays the same increment, and replaying changes nothing.
+
+Cursors hold arrival times, so a row that lands with an earlier time than the
+cursor is passed over. Where files can land late, keep the report with
+``lastmile.streaming.jobs.refresh_from_streams``, which tracks files instead.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from lastmile.operators.statuses import accepted_statuses, first_status
 from lastmile.operators.tracking import accepted_responses, latest_tracking
 from lastmile.operators.warehouse import report_rows
 from lastmile.schemas import REPORT_COLUMNS, SYNC_LOG
+from lastmile.sources.tables import path_kind
 
 ORDERS_LOG, TRACKING_LOG, STATUS_LOG = "orders", "tracking", "parcel"
 REPORT_FIELDS = ["order_id", "zipcode", "items", "order_timestamp", "tracking_number", "status",
@@ -62,16 +67,10 @@ class SyncResult:
     partitions_rewritten: int
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(path.replace("file:", "", 1))
-
-
 def read_cursors(spark: SparkSession, cursor_path: str) -> dict[str, object]:
     """Latest cursor per log; a missing log means the beginning of time.
     The cursor table holds one row per sync, so it stays small."""
-    if not _exists(cursor_path):
+    if not path_kind(spark, cursor_path):
         return {}
     rows = (spark.read.schema(SYNC_LOG).parquet(cursor_path)
             .groupBy("sync_type").agg(F.max("synced_at").alias("v")).collect())
@@ -151,7 +150,7 @@ def repeated_records(spark: SparkSession, records: DataFrame, report_path: str)
     later = (records.join(first, "order_id")
              .where((F.col("msg_partition") != F.col("_fp")) | (F.col("msg_offset") != F.col("_fo")))
              .select(*cols, F.lit("repeated in sync").alias("reason")))
-    if not _exists(report_path):
+    if not path_kind(spark, report_path):
         return later
     known = spark.read.schema(REPORT_SCHEMA).parquet(report_path).select("order_id")
     loaded = records.join(known, "order_id", "left_semi").join(
@@ -166,7 +165,7 @@ def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFra
     the report. ``ledger_all`` and ``events_all`` hold everything received
     so far and are only read for the orders inserted now. Returns the number
     of inserted orders and of rewritten partitions."""
-    has_report = _exists(report_path)
+    has_report = path_kind(spark, report_path) is not None
     report = (spark.read.schema(REPORT_SCHEMA).parquet(report_path) if has_report
               else spark.createDataFrame([], REPORT_SCHEMA))
     known = report.select("order_id")

@@ -7,7 +7,10 @@ Spark prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastmile.schemas import TABLE_SCHEMAS
 
@@ -16,6 +19,26 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder`` or None when nothing is there. Asks the file system that
+    Spark itself uses for the path, with or without a scheme."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not files.exists(at):
+        return None
+    return "folder" if files.getFileStatus(at).isDirectory() else "file"
+
+
+def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose ``keys`` (null is a value) the table at ``path`` doesn't
+    hold yet, so that a second run adds nothing. ``keys`` are unique in ``rows``."""
+    if path_kind(rows.sparkSession, path):
+        held = rows.sparkSession.read.schema(rows.schema).parquet(path).select(*[F.col(k).alias(f"_{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+        rows = rows.join(held, reduce(Column.__and__, same), "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch read of one log or catalogue table in ``folder``."""
     reader = spark.read
@@ -33,12 +56,10 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     through a glob filter; a folder named ``<name>.parquet`` streams every
     file added to it.
     """
-    import os
-
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(folder, name)
-    if os.path.isdir(path) or "://" in path:
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    if path_kind(spark, path) == "file":
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(path)

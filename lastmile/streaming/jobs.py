@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lastmile.operators import orders, statuses
 from lastmile.operators.common import ORDER_ARRIVAL, keep_where
-from lastmile.operators.sequence import running_max_before
+from lastmile.operators.history import DELAY_SECONDS, judged_lateness
 from lastmile.plans.jobs import ARCHIVE_COLUMNS, status_ingest_batch
 from lastmile.plans.refresh import merge_increment, read_report
 from lastmile.session import run_folder
@@ -35,17 +36,13 @@ def parcel_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/messages").select("key", "value")
 
 
-def late_orders(orders_df: DataFrame, delay_seconds: int = 120) -> DataFrame:
+def late_orders(orders_df: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Records with lines whose order time is behind the watermark formed by
     the records that arrived before them: the largest earlier order time
     minus the delay. Orders without lines neither move it nor count."""
-    with_lines = orders_df.where(F.col("line_count") > 0).select(
-        *ORDER_ARRIVAL, "order_id", "order_ts")
-    scanned = running_max_before(with_lines, list(ORDER_ARRIVAL), "order_ts", name="_max_before")
-    watermark = F.col("_max_before") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
-    return (scanned.withColumn("watermark", watermark)
-            .where(F.col("order_ts") < F.col("watermark"))
-            .select("msg_partition", "msg_offset", "order_id", "order_ts", "watermark"))
+    watermark = F.col("max_before") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return (judged_lateness(orders_df.select(*ORDER_ARRIVAL, "order_id", "order_ts", "line_count"), delay_seconds)
+            .where("late").select("msg_partition", "msg_offset", "order_id", "order_ts", watermark.alias("watermark")))
 
 
 def stream_late_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,12 +221,20 @@ def report_batch(batch: DataFrame, out: str, batch_id: int) -> None:
         batch.unpersist()
 
 
+def refresh_from_streams(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the report under ``out`` current from the three logs in ``folder``.
+
+    The checkpoint tracks the files read, so every file is loaded once, however
+    late it lands and whatever times its rows carry."""
+    union = (_envelope(stream_table(spark, folder, "order_feed"), "order_feed")
+             .unionByName(_envelope(stream_table(spark, folder, "carrier_replies"), "carrier_replies"))
+             .unionByName(_envelope(stream_table(spark, folder, "status_feed"), "status_feed")))
+    return start(union, lambda df, bid: report_batch(df, out, bid), f"{out}/checkpoint", trigger=trigger)
+
+
 def stream_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting table kept current from the order, reply and status
     streams, one merge per micro-batch."""
     out = run_folder(spark, "report-stream")
-    union = (_envelope(stream_table(spark, folder, "order_feed"), "order_feed")
-             .unionByName(_envelope(stream_table(spark, folder, "carrier_replies"), "carrier_replies"))
-             .unionByName(_envelope(stream_table(spark, folder, "status_feed"), "status_feed")))
-    run_to_end(start(union, lambda df, bid: report_batch(df, out, bid), f"{out}/checkpoint"))
+    run_to_end(refresh_from_streams(spark, folder, out))
     return read_report(spark, f"{out}/report")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lastmile.plans import jobs, queries, reference_sql
+from lastmile.plans import jobs, messages, queries, reference_sql
 from lastmile.streaming import jobs as stream_jobs
 from tests.compare import assert_same
 
@@ -12,7 +12,7 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 def query_function(name):
-    for module in (queries, jobs, stream_jobs):
+    for module in (queries, jobs, messages, stream_jobs):
         fn = getattr(module, name, None)
         if callable(fn):
             return fn
