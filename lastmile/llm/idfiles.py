@@ -8,6 +8,8 @@ order, its documents with their lengths, and the coded ids.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -21,13 +23,14 @@ from lastmile.llm.idcoder import decode_block, encode_block
 from lastmile.llm.tables import texts
 
 BLOCK_IDS = 1_500_000  # a block closes with the document that reaches this many ids
-MEMORY_WORDS = 400_000  # distinct words whose ids a worker remembers
+MEMORY_WORDS = 1_000_000  # distinct words whose ids a worker remembers, in about 250 MB
 FILE_SCHEMA = "part int, block int, doc_ids array<bigint>, lengths array<int>, n_ids bigint, data binary"
+_PLAIN = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordIds(dict):
-    """Ids of words as bytes, little-endian 32-bit, from a tokenizer that ignores case and never joins
-    text across white space.
+    """Ids of words as bytes, little-endian 32-bit, from a tokenizer that ignores case, never joins
+    text across white space, and takes a run of letters or of punctuation as one piece.
 
     The tokenizer file is read by the tokenizers library, which encodes every
     word that isn't remembered yet.
@@ -38,12 +41,20 @@ class WordIds(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.pieces = self.tokenizer.model.tokenize
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        if plain := _PLAIN(word):
+            if plain[2]:
+                found = self[plain[1]] + self[plain[2]]
+            else:  # one piece, which needs no normalising or splitting
+                ids = [piece.id for piece in self.pieces(word.decode())]
+                found = struct.pack(f"<{len(ids)}I", *ids)
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        found = np.array(ids, dtype="<u4").tobytes()
         if len(word) <= 64:
             self[word] = found
         return found
