@@ -25,7 +25,8 @@ from lastmile.llm.tables import texts
 BLOCK_IDS = 1_500_000  # a block closes with the document that reaches this many ids
 MEMORY_WORDS = 1_000_000  # distinct words whose ids a worker remembers, in about 250 MB
 FILE_SCHEMA = "part int, block int, doc_ids array<bigint>, lengths array<int>, n_ids bigint, data binary"
-_PLAIN = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+# Small letters of Western European languages, then punctuation that starts no contraction.
+_PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 class WordIds(dict):
@@ -38,20 +39,24 @@ class WordIds(dict):
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces = self.tokenizer.model.tokenize
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {i: as_bytes(chr(i))[0][0] for i in range(0xDF, 0x100)}  # as the model spells them
 
     def __missing__(self, word: bytes) -> bytes:
-        if plain := _PLAIN(word):
-            if plain[2]:
-                found = self[plain[1]] + self[plain[2]]
-            else:  # one piece, which needs no normalising or splitting
-                ids = [piece.id for piece in self.pieces(word.decode())]
-                found = struct.pack(f"<{len(ids)}I", *ids)
+        text = word.decode()
+        plain = _PLAIN(text)
+        if plain and plain[2]:
+            found = self[plain[1].encode()] + self[plain[2].encode()]
         else:
-            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            if plain:  # one piece, which needs no normalising or splitting
+                ids = [piece.id for piece in self.pieces(text.translate(self.letters))]
+            else:
+                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= MEMORY_WORDS:
             self.clear()
