@@ -32,6 +32,8 @@ LENGTH = BANDS * ROWS
 BLOCK = 512
 # Signatures of texts at the threshold agree in at least threshold - MARGIN of their places but once in ten million times.
 MARGIN = 0.19
+# What a pair is judged by before its texts: the signature's low bytes give a rough agreement, whole band keys tell which buckets it shares.
+SKETCH = np.dtype([("low", "u1", LENGTH), ("keys", "<i8", BANDS)])
 
 _tables: list[np.ndarray] = []
 
@@ -63,6 +65,11 @@ def band_keys(sig: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def sketch(sig: np.ndarray) -> bytes:
+    """One ``SKETCH`` of a signature."""
+    return np.array((sig.astype(np.uint8), band_keys(sig)), dtype=SKETCH).tobytes()
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets share at least ``percent`` % of their union."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -82,10 +89,10 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
                     continue
                 sig = signature(s)
                 digest = np.array([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s ^ np.uint64(0x5851F42D4C957F2D)))]).view(np.int64)
-                rows.append((doc_id, len(s), digest[0], digest[1], band_keys(sig), sig.astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "d1", "d2", "bands", "sig"])
+                rows.append((doc_id, len(s), digest[0], digest[1], band_keys(sig), sketch(sig)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "d1", "d2", "bands", "sketch"])
 
-    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, bands array<bigint>, sig binary")
+    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, bands array<bigint>, sketch binary")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -142,16 +149,17 @@ def _open_pairs(b: pd.DataFrame, cells: list[tuple[int, int]], least: float) ->
         left, right = (start + np.flatnonzero(stray[start:end] == side) for side in (True, False))
         if not len(left) or not len(right):
             continue
-        sig = np.frombuffer(b"".join(b["sig"].iloc[right]), dtype=np.uint8).reshape(-1, LENGTH)
+        sketches = np.frombuffer(b"".join(b["sketch"].iloc[right]), dtype=SKETCH)
+        low, keys = sketches["low"], sketches["keys"]
         # Two strays meet twice; the smaller id leads.
         in_main = group[right] == main[right]
         for i in left:
             at = np.flatnonzero((group[right] != group[i]) & (in_main | (ids[right] > ids[i])))
-            same = sig[at] == np.frombuffer(b["sig"].iat[i], dtype=np.uint8)
-            near = same.sum(axis=1) >= least
-            near[near] = ~same[near, :band[i] * ROWS].reshape(near.sum(), band[i], ROWS).all(axis=2).any(axis=1)
-            if near.any():
-                yield i, right[at[near]]
+            own = np.frombuffer(b["sketch"].iat[i], dtype=SKETCH)[0]
+            at = at[(low[at] == own["low"]).sum(axis=1) >= least]
+            at = at[~(keys[at, :band[i]] == own["keys"][:band[i]]).any(axis=1)]
+            if len(at):
+                yield i, right[at]
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,8 +196,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     sizes = written(unsettled.where("most < all").select(
         "key", "main", F.ceil(F.col("all") / BLOCK).cast("int").alias("chunks"),
         F.ceil((F.col("all") - F.col("most")) / BLOCK).cast("int").alias("strays")), "unsettled")
-    rows = (grouped.join(sizes.select("key", "main"), "key").join(reps.select("doc_id", "sig"), "doc_id")
-            .select("key", "band", "doc_id", "group", "main", "sig"))
+    rows = (grouped.join(sizes.select("key", "main"), "key").join(reps.select("doc_id", "sketch"), "doc_id")
+            .select("key", "band", "doc_id", "group", "main", "sketch"))
 
     def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b, cells in _whole_cells(batches):

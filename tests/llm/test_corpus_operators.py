@@ -84,6 +84,18 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(spark, monkeypatch):
     assert [got[k] for k in range(150)] == group
 
 
+def test_near_duplicates_meet_though_an_earlier_band_only_looks_shared(spark):
+    """The last two texts of each three are similar; a band before their first common one agrees in its values' low bytes alone."""
+    texts = []
+    for name in (127, 182, 691, 1801):
+        words = [f"w{name}-{k}" for k in range(200)]
+        texts += [" ".join("p" if k % 10 == 9 and k < 120 else w for k, w in enumerate(words)),
+                  " ".join("x" if k % 10 == 5 and k < 110 else w for k, w in enumerate(words)), " ".join(words)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(table, words=2).collect()}
+    assert [got[k] for k in range(12)] == [0, 1, 1, 3, 4, 4, 6, 7, 7, 9, 10, 10]
+
+
 def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(12, 6))
