@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastmile.llm.alignment import align_tokens
 from lastmile.llm.buckets import count_tokens, pack_by_length
 from lastmile.llm.disclosure import PATTERNS, find_personal_data
 from lastmile.llm.fingerprints import fingerprint_edits
 from lastmile.llm.idfiles import read_id_files, word_ids, write_id_files
 from lastmile.llm.licences import scan_licences
 from lastmile.llm.minhash import near_duplicates
+from lastmile.llm.neighbours import nearest_vectors
 from lastmile.llm.pieces import encode_pieces
 from lastmile.llm.tables import read_table
 from lastmile.llm.toxicity import fit_toxicity, score_toxicity
@@ -89,3 +92,16 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Subword piece ids of every document, and the text that they decode to."""
     return encode_pieces(read_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a subword tokenizer line up in every document."""
+    checksum = lambda groups: hashlib.sha256(groups).hexdigest()
+    return align_tokens(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"),
+                        checksum).withColumnRenamed("groups", "groups_sha256")
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other embeddings of every hundredth id."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_vectors(vectors.where("vec_id % 100 = 0"), vectors, k=10)
