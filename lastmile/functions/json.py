@@ -1,7 +1,7 @@
 """Strict JSON typing on top of Spark's variant type.
 
-Text is parsed once with ``try_parse_json``; malformed text, single quotes,
-NaN and repeated keys give a null variant. Fields are then typed exactly from
+Text is parsed with ``try_parse_json``; malformed text, text behind the value,
+single quotes, NaN and repeated keys give a null variant. Fields are then typed exactly from
 the variant: an integer literal that fits 64 bits is ``BIGINT``, a literal
 with a fraction is a decimal or double, a quoted number stays a string.
 """
@@ -12,9 +12,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# After a complete object, these let text go on although it stands inside another one.
+_MAY_GO_ON = r'\}\s*(\}|,\s*")'
+
+
 def parse(text: Column) -> Column:
-    """Variant of a JSON text, null when the text is not strict JSON."""
-    return F.try_parse_json(text)
+    """Variant of a JSON text, null when the text is not strict JSON.
+
+    Spark's parser stops behind the first value, whatever follows it. The text
+    is therefore parsed as a field's value, where only a closing brace or
+    another field may follow. Texts that could hold such an end of their own must also
+    parse as an array's element, where neither may follow.
+    """
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
+    element = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(~text.rlike(_MAY_GO_ON) | element.isNotNull(), whole)
 
 
 def field(variant: Column, name: str) -> Column:

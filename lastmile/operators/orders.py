@@ -40,7 +40,7 @@ def _lines_ok(arr_schema, typed):
     """True when every element is an object with integer item_id and quantity
     that fit 32 bits: the merged schema of the elements types both keys as
     integers, and the typed cast keeps every element and field non-null."""
-    empty = arr_schema == F.lit("ARRAY<VOID>")
+    empty = (arr_schema == F.lit("ARRAY<VOID>")) & (F.size(typed) == 0)  # an array of nulls has that type too
     shaped = arr_schema.rlike(_LINES_SCHEMA) & arr_schema.rlike(_QUANTITY_FIELD)
     n = F.size(typed)
     complete = ((F.size(F.array_compact(typed)) == n)

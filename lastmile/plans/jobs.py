@@ -100,8 +100,8 @@ def analytics_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     last_sync = sync_log.agg(F.max("synced_at")).first()[0]
     logs = _logs(spark, folder)
     if last_sync is not None:
-        refresh_report(spark, logs, report, cursors, upto=last_sync, staging_root=out)
-    refresh_report(spark, logs, report, cursors, staging_root=out)
+        refresh_report(spark, logs, report, cursors, upto=last_sync)
+    refresh_report(spark, logs, report, cursors)
     return read_report(spark, report)
 
 
@@ -120,7 +120,7 @@ def analytics_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     bounds = sync_boundaries(read_table(spark, folder, "sync_log")) + [None]
     for i, bound in enumerate(bounds, start=1):
-        refresh_report(spark, logs, report, cursors, upto=bound, staging_root=out)
+        refresh_report(spark, logs, report, cursors, upto=bound)
         counts = read_report(spark, report).agg(
             F.count(F.lit(1)), F.count("tracking_number"), F.count("status")).first()
         rows.append((i, bound, counts[0], counts[1], counts[2]))

@@ -1,19 +1,17 @@
 """Incremental maintenance of the per-order reporting table.
 
-The report is a Parquet table partitioned by UTC order date. One refresh
-reads the three logs strictly after their cursors and up to an optional
-bound, and merges what it read:
+One refresh reads the three logs strictly after their cursors and up to an
+optional bound, and merges what it read:
 
 * orders seen for the first time are inserted from their first record, with
   the tracking number and first status already in the logs (a status that
   arrived before its order is applied when the order arrives);
 * existing orders take the tracking number of a newer assignment, and a
   status only while they have none, so the first status stays final;
-* orders with a new assignment or status are found with a semi-join on the
-  report's key, and only the order-date partitions holding an inserted or
-  changed order are read (partition pruning) and rewritten; the merged
-  partitions are staged first because Spark cannot overwrite a table it is
-  reading.
+* the index of order ids tells on which order dates the touched orders lie;
+  only those dates are read, and only dates with an inserted or changed order
+  are written anew. ``lastmile.plans.report_store`` keeps the files and makes
+  a new version visible at once.
 
 Cursors are appended to a cursor table after the data is written, one row
 per log with the largest arrival value read, so a crash before the append
@@ -27,10 +25,10 @@ cursor is passed over. Where files can land late, keep the report with
 from __future__ import annotations
 
 import os
-import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.functions.time import utc_date
@@ -38,15 +36,13 @@ from lastmile.operators.orders import first_orders, valid_orders
 from lastmile.operators.statuses import accepted_statuses, first_status
 from lastmile.operators.tracking import accepted_responses, latest_tracking
 from lastmile.operators.warehouse import report_rows
+from lastmile.plans.report_store import ReportVersion, current_version, publish
 from lastmile.schemas import REPORT_COLUMNS, SYNC_LOG
 from lastmile.sources.tables import path_kind
 
 ORDERS_LOG, TRACKING_LOG, STATUS_LOG = "orders", "tracking", "parcel"
 REPORT_FIELDS = ["order_id", "zipcode", "items", "order_timestamp", "tracking_number", "status",
                  "status_date", "line_count", "order_date"]
-REPORT_SCHEMA = ("order_id bigint, zipcode string, items string, order_timestamp timestamp, "
-                 "tracking_number string, status string, status_date timestamp, line_count int, "
-                 "order_date date")
 
 
 @dataclass
@@ -91,140 +87,110 @@ def _sync_key(value) -> str:
     return "start" if value is None else str(int(value.timestamp() * 1_000_000))
 
 
+def _watched(rows: DataFrame, arrival: str) -> tuple[DataFrame, Observation]:
+    """``rows``, and their number and last arrival as counted by the pass that writes them."""
+    seen = Observation()
+    return rows.observe(seen, F.count(F.lit(1)).alias("n"), F.max(arrival).alias("last")), seen
+
+
+def _counted(seen: Observation) -> dict:
+    """What was counted. Where Spark finds no row at all, it may drop the whole plan and the count with it."""
+    try:
+        return seen.get
+    except Py4JJavaError:
+        return {"n": 0, "last": None}
+
+
 def refresh_report(spark: SparkSession, logs: Logs, report_path: str, cursor_path: str,
-                   upto=None, staging_root: str | None = None, state_root: str | None = None) -> SyncResult:
+                   upto=None, state_root: str | None = None) -> SyncResult:
     """Run one refresh: load log rows after the cursors and at or before
     ``upto`` (everything when None) into the report at ``report_path``.
 
-    Only the rows of this window are parsed. Accepted replies and status
-    events are appended to the parsed tracking ledger and status log under
-    ``state_root``, one partition per window, which a replay of the same
-    window overwrites; looking back for orders inserted now reads those
-    parsed logs instead of parsing the raw logs again.
+    Only the rows of this window are read and parsed, once: valid orders, accepted
+    replies and status events go to parsed logs under ``state_root``, one
+    partition per window, which a replay of the same window overwrites. Everything
+    else, also looking back for orders inserted now, reads those parsed logs.
     """
     root = state_root or os.path.dirname(report_path.rstrip("/"))
     cursors = read_cursors(spark, cursor_path)
-    lo_o, lo_t, lo_s = cursors.get(ORDERS_LOG), cursors.get(TRACKING_LOG), cursors.get(STATUS_LOG)
-
-    new_feed = logs.order_feed.where(_window("msg_ts", lo_o, upto))
-    new_replies = logs.carrier_replies.where(_window("sent_at", lo_t, upto))
-    new_posts = logs.status_feed.where(_window("received_at", lo_s, upto))
-    stats = {
-        "o": new_feed.agg(F.count(F.lit(1)), F.max("msg_ts")).first(),
-        "t": new_replies.agg(F.count(F.lit(1)), F.max("sent_at")).first(),
-        "s": new_posts.agg(F.count(F.lit(1)), F.max("received_at")).first(),
-    }
-
-    ledger_path, status_path = f"{root}/tracking_ledger", f"{root}/status_log"
-    accepted_responses(new_replies).write.mode("overwrite").parquet(f"{ledger_path}/sync={_sync_key(lo_t)}")
-    accepted_statuses(new_posts).write.mode("overwrite").parquet(f"{status_path}/sync={_sync_key(lo_s)}")
-    new_ledger = spark.read.parquet(f"{ledger_path}/sync={_sync_key(lo_t)}")
-    new_events = spark.read.parquet(f"{status_path}/sync={_sync_key(lo_s)}")
-    ledger_all = spark.read.parquet(ledger_path).drop("sync")
-    events_all = spark.read.parquet(status_path).drop("sync")
-
-    records = valid_orders(new_feed).persist()
-    try:
-        repeats_path = f"{root}/repeated_orders/sync={_sync_key(lo_o)}"
-        repeated_records(spark, records, report_path).write.mode("overwrite").parquet(repeats_path)
-        n_inserted, n_parts = merge_increment(spark, records, new_ledger, ledger_all, new_events,
-                                              events_all, report_path, staging_root)
-        repeated = spark.read.parquet(repeats_path).count()
-    finally:
-        records.unpersist()
-    new_cursors = [(name, row[1]) for name, row in
-                   ((ORDERS_LOG, stats["o"]), (TRACKING_LOG, stats["t"]), (STATUS_LOG, stats["s"]))
-                   if row[0] > 0]
+    sources = {ORDERS_LOG: (logs.order_feed, "msg_ts", valid_orders, "order_log"),
+               TRACKING_LOG: (logs.carrier_replies, "sent_at", accepted_responses, "tracking_ledger"),
+               STATUS_LOG: (logs.status_feed, "received_at", accepted_statuses, "status_log")}
+    read, new = {}, {}
+    for name, (raw, arrival, parse, folder) in sources.items():
+        rows, seen = _watched(raw.where(_window(arrival, cursors.get(name), upto)), arrival)
+        window = f"{root}/{folder}/sync={_sync_key(cursors.get(name))}"
+        parse(rows).write.mode("overwrite").parquet(window)
+        read[name], new[name] = _counted(seen), spark.read.parquet(window)
+
+    records = new[ORDERS_LOG]
+    held = current_version(spark, report_path)
+    repeats_path = f"{root}/repeated_orders/sync={_sync_key(cursors.get(ORDERS_LOG))}"
+    repeated_records(records, held).write.mode("overwrite").parquet(repeats_path)
+    whole = [spark.read.parquet(f"{root}/{sources[name][3]}").drop("sync") for name in (TRACKING_LOG, STATUS_LOG)]
+    n_inserted, n_parts = merge_increment(records, new[TRACKING_LOG], whole[0], new[STATUS_LOG], whole[1], held)
+    new_cursors = [(name, seen["last"]) for name, seen in read.items() if seen["n"]]
     if new_cursors:
         spark.createDataFrame(new_cursors, SYNC_LOG).write.mode("append").parquet(cursor_path)
-    return SyncResult(stats["o"][0], stats["t"][0], stats["s"][0], n_inserted, repeated, n_parts)
+    return SyncResult(*[seen["n"] for seen in read.values()], n_inserted, spark.read.parquet(repeats_path).count(), n_parts)
 
 
-def repeated_records(spark: SparkSession, records: DataFrame, report_path: str) -> DataFrame:
+def repeated_records(records: DataFrame, held: ReportVersion) -> DataFrame:
     """Records of this sync that are not inserted: their order id is already
     in the report, or an earlier record of the same sync has it. The first
     record of each id stays; the rest are reported here."""
     cols = ["msg_partition", "msg_offset", "msg_ts", "order_id"]
     first = first_orders(records, ["msg_partition", "msg_offset"]).select(
         "order_id", F.col("msg_partition").alias("_fp"), F.col("msg_offset").alias("_fo"))
-    later = (records.join(first, "order_id")
-             .where((F.col("msg_partition") != F.col("_fp")) | (F.col("msg_offset") != F.col("_fo")))
-             .select(*cols, F.lit("repeated in sync").alias("reason")))
-    if not path_kind(spark, report_path):
-        return later
-    known = spark.read.schema(REPORT_SCHEMA).parquet(report_path).select("order_id")
-    loaded = records.join(known, "order_id", "left_semi").join(
-        later.select("msg_partition", "msg_offset"), ["msg_partition", "msg_offset"], "left_anti")
-    return later.unionByName(loaded.select(*cols, F.lit("already in report").alias("reason")))
-
-
-def merge_increment(spark: SparkSession, records: DataFrame, new_ledger: DataFrame,
-                    ledger_all: DataFrame, new_events: DataFrame, events_all: DataFrame,
-                    report_path: str, staging_root: str | None = None) -> tuple[int, int]:
-    """Merge new order records, tracking assignments and status events into
-    the report. ``ledger_all`` and ``events_all`` hold everything received
-    so far and are only read for the orders inserted now. Returns the number
-    of inserted orders and of rewritten partitions."""
-    has_report = path_kind(spark, report_path) is not None
-    report = (spark.read.schema(REPORT_SCHEMA).parquet(report_path) if has_report
-              else spark.createDataFrame([], REPORT_SCHEMA))
-    known = report.select("order_id")
-
-    first_new = first_orders(records).join(known, "order_id", "left_anti")
-    new_ids = first_new.select("order_id")
-    inserted = report_rows(
-        first_new,
-        ledger_all.join(new_ids, "order_id", "left_semi"),
-        events_all.join(new_ids, "order_id", "left_semi"),
-    ).withColumn("order_date", utc_date(F.col("order_timestamp")))
+    loaded = held.dates_of(records.select("order_id")).select("order_id", F.lit(True).alias("_loaded"))
+    is_first = (F.col("msg_partition") == F.col("_fp")) & (F.col("msg_offset") == F.col("_fo"))
+    return (records.join(first.join(loaded, "order_id", "left"), "order_id").where(~is_first | F.col("_loaded"))
+            .select(*cols, F.when(is_first, "already in report").otherwise("repeated in sync").alias("reason")))
 
+
+def merge_increment(records: DataFrame, new_ledger: DataFrame, ledger_all: DataFrame, new_events: DataFrame,
+                    events_all: DataFrame, held: ReportVersion) -> tuple[int, int]:
+    """Merge new order records, tracking assignments and status events into
+    the report whose current version is ``held``. ``ledger_all`` and ``events_all``
+    hold everything received so far and are only read for the orders inserted now.
+    Returns the number of inserted orders and of rewritten dates."""
+    firsts = first_orders(records).persist()
     newer_tracking = latest_tracking(new_ledger).withColumnRenamed("tracking_number", "_tn")
-    first_new_status = (first_status(new_events).select("order_id", "status", "status_date")
-                        .withColumnRenamed("status", "_st").withColumnRenamed("status_date", "_sd"))
-    touched_ids = newer_tracking.select("order_id").unionByName(first_new_status.select("order_id"))
-    # Only orders with a new assignment or status are looked up in the report.
-    touched = (report.join(touched_ids.distinct(), "order_id", "left_semi")
-               .join(newer_tracking, "order_id", "left")
-               .join(first_new_status, "order_id", "left"))
-    tracking_changes = F.col("_tn").isNotNull() & ~F.col("_tn").eqNullSafe(F.col("tracking_number"))
-    status_changes = F.col("status").isNull() & F.col("_st").isNotNull()
-    changed = touched.where(tracking_changes | status_changes).select(
-        "order_id", "zipcode", "items", "order_timestamp",
-        F.coalesce("_tn", "tracking_number").alias("tracking_number"),
-        F.when(F.col("status").isNull(), F.col("_st")).otherwise(F.col("status")).alias("status"),
-        F.when(F.col("status").isNull(), F.col("_sd")).otherwise(F.col("status_date")).alias("status_date"),
-        "line_count", "order_date")
-
-    inserted = inserted.select(*REPORT_FIELDS).persist()
-    changed = changed.persist()
+    first_new_status = first_status(new_events).select("order_id", F.col("status").alias("_st"), F.col("status_date").alias("_sd"))
+    updates = newer_tracking.join(first_new_status, "order_id", "full").persist()
+    inserted = changed = None
     try:
-        # One row per affected day, so the list is bounded by the days of history.
-        dates = [r[0] for r in inserted.select("order_date").unionByName(
-            changed.select("order_date")).distinct().collect()]
-        n_parts = len(dates)
-        n_inserted = inserted.count()
-        # Rebalance by date: AQE gathers each date into few files and still
-        # splits a date holding a large share of the orders over several tasks.
-        if not has_report:
-            inserted.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
-                "order_date").parquet(report_path)
-        elif n_parts:
-            kept = (report.where(F.col("order_date").isin(dates))
-                    .join(changed.select("order_id"), "order_id", "left_anti"))
-            merged = kept.unionByName(changed).unionByName(inserted)
-            staging = (f"{staging_root or os.path.dirname(report_path.rstrip('/'))}"
-                       f"/_staging-{uuid.uuid4().hex[:12]}")
-            merged.hint("rebalance", "order_date").write.mode("overwrite").partitionBy(
-                "order_date").parquet(staging)
-            (spark.read.schema(REPORT_SCHEMA).parquet(staging).hint("rebalance", "order_date")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("order_date").parquet(report_path))
+        first_new = firsts.join(held.dates_of(firsts.select("order_id")), "order_id", "left_anti")
+        new_ids = first_new.select("order_id")
+        inserted = report_rows(
+            first_new,
+            ledger_all.join(new_ids, "order_id", "left_semi"),
+            events_all.join(new_ids, "order_id", "left_semi"),
+        ).withColumn("order_date", utc_date(F.col("order_timestamp"))).select(*REPORT_FIELDS).persist()
+
+        # One row per day, here and below, so the lists are bounded by the days of history.
+        touched_dates = {r[0] for r in held.dates_of(updates.select("order_id")).select("order_date").distinct().collect()}
+        tracking_changes = F.col("_tn").isNotNull() & ~F.col("_tn").eqNullSafe(F.col("tracking_number"))
+        status_changes = F.col("status").isNull() & F.col("_st").isNotNull()
+        changed = held.read(touched_dates).join(updates, "order_id").where(tracking_changes | status_changes).select(
+            "order_id", "zipcode", "items", "order_timestamp",
+            F.coalesce("_tn", "tracking_number").alias("tracking_number"),
+            F.when(F.col("status").isNull(), F.col("_st")).otherwise(F.col("status")).alias("status"),
+            F.when(F.col("status").isNull(), F.col("_sd")).otherwise(F.col("status_date")).alias("status_date"),
+            "line_count", "order_date").persist()
+
+        counts = inserted.select("order_date", F.lit(1).alias("n")).unionByName(changed.select("order_date", F.lit(0).alias("n")))
+        by_date = {r.order_date: r.n for r in counts.groupBy("order_date").agg(F.sum("n").alias("n")).collect()}
+        if by_date:
+            kept = held.read(by_date).join(changed.select("order_id"), "order_id", "left_anti")
+            publish(held, kept.unionByName(changed).unionByName(inserted), list(by_date), inserted)
     finally:
-        inserted.unpersist()
-        changed.unpersist()
-    return n_inserted, n_parts
+        for df in (firsts, updates, inserted, changed):
+            if df is not None:
+                df.unpersist()
+    return sum(by_date.values()), len(by_date)
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The reporting table as users query it."""
-    return spark.read.schema(REPORT_SCHEMA).parquet(report_path).select(*REPORT_COLUMNS)
+    return current_version(spark, report_path).read().select(*REPORT_COLUMNS)

@@ -29,6 +29,15 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "folder" if files.getFileStatus(at).isDirectory() else "file"
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder; none when it isn't there."""
+    if path_kind(spark, path) != "folder":
+        return []
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in files.listStatus(at)]
+
+
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose ``keys`` (null is a value) the table at ``path`` doesn't
     hold yet, so that a second run adds nothing. ``keys`` are unique in ``rows``."""

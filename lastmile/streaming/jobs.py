@@ -18,6 +18,7 @@ from lastmile.operators.common import ORDER_ARRIVAL, keep_where
 from lastmile.operators.history import DELAY_SECONDS, judged_lateness
 from lastmile.plans.jobs import ARCHIVE_COLUMNS, status_ingest_batch
 from lastmile.plans.refresh import merge_increment, read_report
+from lastmile.plans.report_store import current_version
 from lastmile.session import run_folder
 from lastmile.sources.tables import read_table, stream_table
 from lastmile.streaming.parcels import WATERMARK_DELAY, start_parcel_stream
@@ -212,9 +213,9 @@ def report_batch(batch: DataFrame, out: str, batch_id: int) -> None:
                 keep = F.col("batch_id") == batch_id if only_this else F.col("batch_id") <= batch_id
                 return df.where(keep).drop("batch_id")
 
-            merge_increment(spark, records, parsed("tracking_ledger", True), parsed("tracking_ledger", False),
+            merge_increment(records, parsed("tracking_ledger", True), parsed("tracking_ledger", False),
                             parsed("status_log", True), parsed("status_log", False),
-                            f"{out}/report", staging_root=out)
+                            current_version(spark, f"{out}/report"))
         finally:
             decoded.unpersist()
     finally:

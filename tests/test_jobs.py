@@ -34,7 +34,7 @@ def test_refresh_rounds_equal_rebuilds_and_replay_changes_nothing(spark, folder)
     logs = Logs(*(read_table(spark, folder, n) for n in ("order_feed", "carrier_replies", "status_feed")))
     bounds = jobs.sync_boundaries(read_table(spark, folder, "sync_log"))
     for bound in bounds[::3] + [None]:
-        refresh_report(spark, logs, report, cursors, upto=bound, staging_root=out)
+        refresh_report(spark, logs, report, cursors, upto=bound)
         if bound is None:
             feed, replies, posts = logs.order_feed, logs.carrier_replies, logs.status_feed
         else:
@@ -47,7 +47,7 @@ def test_refresh_rounds_equal_rebuilds_and_replay_changes_nothing(spark, folder)
                                              statuses.accepted_statuses(posts))
         assert same(read_report(spark, report), rebuilt)
     before = read_report(spark, report).collect()
-    result = refresh_report(spark, logs, report, cursors, staging_root=out)
+    result = refresh_report(spark, logs, report, cursors)
     assert result.inserted == 0 and result.partitions_rewritten == 0
     assert rows(tuple(r) for r in before) == rows(tuple(r) for r in read_report(spark, report).collect())
 
