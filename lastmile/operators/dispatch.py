@@ -2,8 +2,10 @@
 
 This is the one step that calls outside code for each row, so it runs in
 Python on the executors through ``mapInPandas`` (Arrow batches). Each
-partition opens one client; ``partitions`` bounds the calls in flight.
-Failures come back as rows with the error text. A retried task posts its
+partition opens one client and a bounded pool of threads that share it, so
+``partitions`` times ``in_flight`` bounds the calls at one moment. Calls that
+fail for a passing cause are made again after growing waits.
+Lasting failures come back as rows with the error text. A retried task posts its
 parcels again, so the order id travels as an idempotency key. The client
 factory runs on the executors: define it as a closure over standard
 modules so Spark ships it by value.
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -44,29 +47,41 @@ def http_client(url: str, timeout_s: float = 10.0) -> Callable[[], Post]:
     return factory
 
 
-def carrier_dispatch(messages: DataFrame, client_factory: Callable[[], Post],
-                     partitions: int | None = None, keep: list[str] | None = None) -> DataFrame:
+def may_pass(code: int | None) -> bool:
+    """Whether a failed call may succeed later: no reply came, or the carrier's own fault."""
+    return code is None or code >= 500
+
+
+def carrier_dispatch(messages: DataFrame, client_factory: Callable[[], Post], partitions: int | None = None,
+                     keep: list[str] | None = None, in_flight: int = 8, attempts: int = 3, wait_s: float = 0.5) -> DataFrame:
     """One reply row per parcel message (key, value): the reference sent,
-    when, the HTTP status, body, transport error and elapsed milliseconds,
-    after the message columns that ``keep`` names.
+    when, the HTTP status, body, transport error and elapsed milliseconds of the
+    last attempt, after the message columns that ``keep`` names.
 
-    Each action on the result posts again: write it once and read that."""
+    The second attempt waits ``wait_s`` seconds, and each further one twice as long. The client must be fit for
+    several threads. Each action on the result posts again: write it once and read that."""
     keep = keep or []
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         post = client_factory()
-        for pdf in batches:
-            rows = []
-            for key, value in zip(pdf["key"], pdf["value"]):
-                sent = pd.Timestamp.now(tz="UTC")
-                start = time.monotonic()
+
+        def call(key: str, value: str) -> tuple:
+            for attempt in range(attempts):
+                if attempt:
+                    time.sleep(wait_s * 2 ** (attempt - 1))
+                sent, start = pd.Timestamp.now(tz="UTC"), time.monotonic()
                 code, body, error = post(key, value)
-                elapsed = int((time.monotonic() - start) * 1000) if code is not None else None
-                rows.append((key, sent, code, body, error, elapsed))
-            out = pd.DataFrame(rows, columns=["order_ref", "sent_at", "status_code", "body", "error",
-                                              "elapsed_ms"])
-            out = out.astype({"status_code": "Int32", "elapsed_ms": "Int32"})
-            yield pd.concat([pdf[keep], out], axis=1)
+                if not may_pass(code):
+                    break
+            elapsed = int((time.monotonic() - start) * 1000) if code is not None else None
+            return key, sent, code, body, error, elapsed
+
+        with ThreadPoolExecutor(in_flight) as pool:
+            for pdf in batches:
+                rows = list(pool.map(call, pdf["key"], pdf["value"]))
+                out = pd.DataFrame(rows, columns=["order_ref", "sent_at", "status_code", "body", "error", "elapsed_ms"])
+                out = out.astype({"status_code": "Int32", "elapsed_ms": "Int32"})
+                yield pd.concat([pdf[keep], out], axis=1)
 
     source = messages.select(*keep, "key", "value")
     if partitions:

@@ -7,7 +7,7 @@ partial row per map task. Days and hours are UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lastmile.functions.text import zipcode_area
@@ -155,3 +155,39 @@ def zipcode_weekly_failure_rate(report: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n_orders"),
                      F.count_if(F.col("status") != "delivered").alias("n_failed")))
     return per_week.withColumn("failure_rate", F.col("n_failed").cast("double") / F.col("n_orders"))
+
+
+def items_ordered_together(first_lines: DataFrame) -> DataFrame:
+    """Pairs of items that stand in an order together, and how much more often
+    than by chance (``lift``, 1 being chance).
+
+    ``first_lines`` holds the lines of each order's first record. An order has few lines, so its
+    pairs are formed inside its own row."""
+    baskets = first_lines.groupBy("order_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    with_item = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    pairs = baskets.select("items", F.explode("items").alias("item_a")).select(
+        "item_a", F.explode(F.filter("items", lambda item: item > F.col("item_a"))).alias("item_b"))
+    counts = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_orders"))
+    one, other = (with_item.select(F.col("item").alias(c), F.col("n").alias(f"_{c}")) for c in ("item_a", "item_b"))
+    lift = F.col("n_orders") * baskets.agg(F.count(F.lit(1))).scalar() / (F.col("_item_a") * F.col("_item_b"))
+    return counts.join(one, "item_a").join(other, "item_b").select("item_a", "item_b", "n_orders", lift.alias("lift"))
+
+
+def delivery_wait_curve(ledger: DataFrame, events: DataFrame, posts: DataFrame) -> DataFrame:
+    """Share of parcels delivered within so many full days of their first accepted tracking request.
+
+    Parcels still under way at the last receipt of ``posts`` count as open for as long as
+    they have waited, so that recent days don't lower the share (a product-limit estimate)."""
+    as_of = posts.agg(F.max("received_at")).scalar()
+    parcels = ledger.groupBy("order_id").agg(F.min("sent_at").alias("start")).where(F.col("start") <= as_of)
+    delivered = events.where("status = 'delivered'").select("order_id", "received_at")
+    found = (parcels.join(delivered, "order_id").where("received_at >= start")
+             .groupBy("order_id").agg(F.min("received_at").alias("delivered_at")))
+    waits = parcels.join(found, "order_id", "left").select(
+        "delivered_at", F.floor((F.unix_micros(F.coalesce("delivered_at", as_of)) - F.unix_micros("start")) / 86_400_000_000).cast("int").alias("days"))
+    # One row per day from here on, so one task can run through them.
+    daily = waits.groupBy("days").agg(F.count(F.lit(1)).alias("n"), F.count("delivered_at").alias("n_delivered"))
+    still, up_to = Window.orderBy(F.desc("days")), Window.orderBy("days")
+    left = daily.withColumn("n_open", F.sum("n").over(still)).withColumn(
+        "left", F.product(1 - F.col("n_delivered") / F.col("n_open")).over(up_to))
+    return left.where("n_delivered > 0").select("days", "n_open", "n_delivered", (1 - F.col("left")).alias("share_delivered"))

@@ -7,11 +7,15 @@ read its main output back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.operators import catalogue, orders, parcels, statuses, tracking
 from lastmile.plans.refresh import Logs, read_report, refresh_report
+from lastmile.plans.report_store import current_version
+from lastmile.schemas import REPORT_COLUMNS
 from lastmile.session import run_folder
 from lastmile.sources.tables import read_table
 
@@ -128,6 +132,21 @@ def analytics_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
         rows, "round int, boundary timestamp, n_orders bigint, n_tracked bigint, n_with_status bigint")
 
 
+def report_change_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each recorded sync, and one more at the end, added to the report or changed in it."""
+    out = run_folder(spark, "report-changes")
+    report, logs = f"{out}/report", _logs(spark, folder)
+    rounds, version = [], 0
+    for i, bound in enumerate(sync_boundaries(read_table(spark, folder, "sync_log")) + [None], start=1):
+        refresh_report(spark, logs, report, f"{out}/cursors", upto=bound)
+        held = current_version(spark, report)
+        if held.number > version:  # a round without a change makes no version
+            rounds.append(held.changes().select(F.lit(i).alias("round"), "order_id", "change", *REPORT_COLUMNS[1:]))
+            version = held.number
+    return reduce(DataFrame.unionByName, rounds or [current_version(spark, report).changes().select(
+        F.lit(0).alias("round"), "order_id", "change", *REPORT_COLUMNS[1:])])
+
+
 # Tracking numbers ---------------------------------------------------------
 
 def assign_tracking_round(spark: SparkSession, records: DataFrame, ledger_path: str,

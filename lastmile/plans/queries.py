@@ -463,3 +463,13 @@ def tracking_gaps(spark: SparkSession, folder: str) -> DataFrame:
 def zipcode_weekly_failure_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of first statuses other than delivered per zipcode area and week."""
     return reports.zipcode_weekly_failure_rate(analytics_report(spark, folder))
+
+
+def items_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Which items are ordered together, to store them side by side."""
+    return reports.items_ordered_together(_first_lines(spark, folder))
+
+
+def delivery_wait_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of parcels delivered within so many days, to tell customers when to expect theirs."""
+    return reports.delivery_wait_curve(_ledger(spark, folder), _events(spark, folder), _status_feed(spark, folder))

@@ -182,8 +182,7 @@ def merge_increment(records: DataFrame, new_ledger: DataFrame, ledger_all: DataF
         counts = inserted.select("order_date", F.lit(1).alias("n")).unionByName(changed.select("order_date", F.lit(0).alias("n")))
         by_date = {r.order_date: r.n for r in counts.groupBy("order_date").agg(F.sum("n").alias("n")).collect()}
         if by_date:
-            kept = held.read(by_date).join(changed.select("order_id"), "order_id", "left_anti")
-            publish(held, kept.unionByName(changed).unionByName(inserted), list(by_date), inserted)
+            publish(held, inserted, changed, list(by_date))
     finally:
         for df in (firsts, updates, inserted, changed):
             if df is not None:

@@ -4,7 +4,8 @@ Report files lie in one folder per order date and write, and no file is ever
 changed. A version names the folder that is current for each date; it counts
 once its own table is complete, which Spark marks with ``_SUCCESS`` as the last
 step of a write. Readers therefore see the old report or the new one, also when
-a write was cut short. Folders that no version in use names can be
+a write was cut short. The rows that a version inserted or updated lie beside it
+and become visible with it. Folders that no version in use names can be
 deleted by whoever keeps the storage.
 
 The index holds the order date of every id in the report, sorted by id, so
@@ -27,18 +28,20 @@ REPORT_SCHEMA = ("order_id bigint, zipcode string, items string, order_timestamp
                  "tracking_number string, status string, status_date timestamp, line_count int, "
                  "order_date date")
 INDEX_SCHEMA = "order_id bigint, order_date date"
-VERSION_SCHEMA = "order_date date, part string"
+CHANGE_SCHEMA = f"change string, {REPORT_SCHEMA}"
+VERSION_SCHEMA = "kind string, order_date date, part string"
 INDEX_PARTS = 32  # more are joined into one
 
 
 @dataclass
 class ReportVersion:
-    """The files of one version below ``path``: a part per order date, and the parts of the index."""
+    """The files of one version below ``path``: a part per order date, the parts of the index, and what it changed."""
     spark: SparkSession
     path: str
     number: int = 0
     parts: dict = field(default_factory=dict)
     index: list[str] = field(default_factory=list)
+    change: str | None = None
 
     def read(self, dates=None) -> DataFrame:
         """All orders, or those of some dates; only their files are opened."""
@@ -47,6 +50,12 @@ class ReportVersion:
             return self.spark.createDataFrame([], REPORT_SCHEMA)
         return self.spark.read.schema(REPORT_SCHEMA).parquet(*[f"{self.path}/{part}" for part in chosen])
 
+    def changes(self) -> DataFrame:
+        """The orders that this version inserted or updated, as they are in it; ``change`` tells which."""
+        if not self.change:
+            return self.spark.createDataFrame([], CHANGE_SCHEMA)
+        return self.spark.read.schema(CHANGE_SCHEMA).parquet(f"{self.path}/{self.change}")
+
     def dates_of(self, order_ids: DataFrame) -> DataFrame:
         """``order_id`` and ``order_date`` of those of the distinct ``order_ids`` that the report holds."""
         bounds = order_ids.agg(F.min("order_id"), F.max("order_id")).first() if self.index else (None, None)
@@ -64,19 +73,20 @@ def current_version(spark: SparkSession, path: str) -> ReportVersion:
         return ReportVersion(spark, path)
     # One row for each date and each part of the index, so never many.
     rows = spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/versions/v={max(done)}").collect()
-    return ReportVersion(spark, path, max(done), {r.order_date: r.part for r in rows if r.order_date is not None},
-                         [r.part for r in rows if r.order_date is None])
+    parts = {kind: [r.part for r in rows if r.kind == kind] for kind in ("index", "change")}
+    return ReportVersion(spark, path, max(done), {r.order_date: r.part for r in rows if r.kind == "orders"}, parts["index"], *parts["change"])
 
 
-def publish(held: ReportVersion, orders: DataFrame, dates: list, inserted: DataFrame) -> ReportVersion:
-    """Make ``orders`` the report's content for ``dates``; the other dates stay as ``held``.
+def publish(held: ReportVersion, inserted: DataFrame, updated: DataFrame, dates: list) -> ReportVersion:
+    """A new version with the orders ``inserted`` and the new rows of those ``updated``.
 
-    ``inserted`` has ``order_id`` and ``order_date`` of the orders that ``held``
-    lacks. Of two writers that start from the same version, the second to finish raises an error
+    ``dates`` are the order dates of both; only these are written anew. Of two writers that start from the same version, the second to finish raises an error
     and changes nothing.
     """
     spark, path = held.spark, held.path
     run = uuid.uuid4().hex[:12]
+    kept = held.read(dates).join(updated.select("order_id"), "order_id", "left_anti")
+    orders = kept.unionByName(updated).unionByName(inserted)
     # Rebalancing gathers each date into few files and still splits a date that holds many of the orders.
     (orders.withColumn("day", F.col("order_date")).hint("rebalance", "day")
      .write.partitionBy("day").parquet(f"{path}/orders/{run}"))
@@ -88,7 +98,9 @@ def publish(held: ReportVersion, orders: DataFrame, dates: list, inserted: DataF
         entries = entries.unionByName(spark.read.schema(INDEX_SCHEMA).parquet(*[f"{path}/{part}" for part in index]))
         index = []
     entries.sort("order_id").write.parquet(f"{path}/index/{run}")
-    version = ReportVersion(spark, path, held.number + 1, parts, [*index, f"index/{run}"])
-    rows = [*parts.items(), *[(None, part) for part in version.index]]
+    change = inserted.withColumn("change", F.lit("insert")).unionByName(updated.withColumn("change", F.lit("update")))
+    change.write.parquet(f"{path}/changes/{run}")
+    version = ReportVersion(spark, path, held.number + 1, parts, [*index, f"index/{run}"], f"changes/{run}")
+    rows = [*[("orders", date, part) for date, part in parts.items()], *[("index", None, part) for part in version.index], ("change", None, version.change)]
     spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/versions/v={version.number}")
     return version

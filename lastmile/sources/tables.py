@@ -19,11 +19,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def path_kind(spark: SparkSession, path: str) -> str | None:
-    """``file``, ``folder`` or None when nothing is there. Asks the file system that
-    Spark itself uses for the path, with or without a scheme."""
+def _files(spark: SparkSession, path: str):
+    """The file system that Spark itself uses for ``path``, and the path in its terms."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), at
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``file``, ``folder`` or None when nothing is there, with or without a scheme."""
+    files, at = _files(spark, path)
     if not files.exists(at):
         return None
     return "folder" if files.getFileStatus(at).isDirectory() else "file"
@@ -33,11 +37,32 @@ def children(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies directly in a folder; none when it isn't there."""
     if path_kind(spark, path) != "folder":
         return []
-    at = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    files, at = _files(spark, path)
     return [status.getPath().getName() for status in files.listStatus(at)]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small text file; empty when it isn't there."""
+    if path_kind(spark, path) != "file":
+        return ""
+    files, at = _files(spark, path)
+    stream = files.open(at)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file over an earlier one."""
+    files, at = _files(spark, path)
+    stream = files.create(at, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose ``keys`` (null is a value) the table at ``path`` doesn't
     hold yet, so that a second run adds nothing. ``keys`` are unique in ``rows``."""

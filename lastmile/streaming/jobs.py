@@ -21,7 +21,7 @@ from lastmile.plans.refresh import merge_increment, read_report
 from lastmile.plans.report_store import current_version
 from lastmile.session import run_folder
 from lastmile.sources.tables import read_table, stream_table
-from lastmile.streaming.parcels import WATERMARK_DELAY, start_parcel_stream
+from lastmile.streaming.parcels import WATERMARK_DELAY, flush_parcels, start_parcel_stream
 from lastmile.streaming.runner import run_to_end, start, write_batch
 
 
@@ -37,6 +37,14 @@ def parcel_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/messages").select("key", "value")
 
 
+def parcel_flush_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the parcels that the parcel stream holds when orders stop coming."""
+    out = run_folder(spark, "parcel-flush")
+    items = read_table(spark, folder, "item_master")
+    run_to_end(*start_parcel_stream(spark, stream_table(spark, folder, "order_feed"), items, out))
+    return flush_parcels(spark, items, out)
+
+
 def late_orders(orders_df: DataFrame, delay_seconds: int = DELAY_SECONDS) -> DataFrame:
     """Records with lines whose order time is behind the watermark formed by
     the records that arrived before them: the largest earlier order time
@@ -226,11 +234,13 @@ def refresh_from_streams(spark: SparkSession, folder: str, out: str, trigger: di
     """Start keeping the report under ``out`` current from the three logs in ``folder``.
 
     The checkpoint tracks the files read, so every file is loaded once, however
-    late it lands and whatever times its rows carry."""
+    late it lands and whatever times its rows carry. ``run_to_end`` tells how many
+    rows of each log were read, as counted by the same pass."""
     union = (_envelope(stream_table(spark, folder, "order_feed"), "order_feed")
              .unionByName(_envelope(stream_table(spark, folder, "carrier_replies"), "carrier_replies"))
              .unionByName(_envelope(stream_table(spark, folder, "status_feed"), "status_feed")))
-    return start(union, lambda df, bid: report_batch(df, out, bid), f"{out}/checkpoint", trigger=trigger)
+    counted = union.observe("read", *[F.count_if(F.col("source") == s).alias(f"{s}_rows") for s in ("order_feed", "carrier_replies", "status_feed")])
+    return start(counted, lambda df, bid: report_batch(df, out, bid), f"{out}/checkpoint", trigger=trigger)
 
 
 def stream_report_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,13 +13,16 @@ and open groups, so a restarted stream neither loses nor repeats a message.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.operators.common import keep_where
 from lastmile.operators.orders import decode_orders, explode_lines
 from lastmile.operators.parcels import (PARCEL_KEY, line_enrich, line_measures, parcel_encode,
                                         parcel_totals)
+from lastmile.sources.tables import append_new, path_kind
 from lastmile.streaming.runner import fan_out, start, write_batch
 
 WATERMARK_DELAY = "2 minutes"
@@ -71,11 +74,11 @@ def start_parcel_stream(spark: SparkSession, order_stream: DataFrame, items, out
     catalogue = items if callable(items) else (lambda: items)
 
     def emit(finished: DataFrame, batch_id: int) -> None:
-        messages = parcel_encode(priced_parcels(finished, catalogue()))
-        sinks = [lambda df, bid: write_batch(df, f"{out}/messages", bid)]
+        messages = parcel_encode(_not_flushed(priced_parcels(finished, catalogue()), out))
+        sinks = {"messages": lambda df, bid: write_batch(df, f"{out}/messages", bid)}
         if tap is not None:
-            sinks.append(tap)
-        fan_out(sinks)(messages, batch_id)
+            sinks["tap"] = tap
+        fan_out(sinks, f"{out}/checkpoints/sinks")(messages, batch_id)
 
     parcels_q = start(parcel_item_quantities(order_stream), emit,
                       f"{out}/checkpoints/parcels", "append", trigger)
@@ -85,6 +88,38 @@ def start_parcel_stream(spark: SparkSession, order_stream: DataFrame, items, out
     return parcels_q, quarantine_q
 
 
+def held_quantities(spark: SparkSession, out: str) -> DataFrame:
+    """What a stopped parcel stream under ``out`` still holds: quantities of (parcel,
+    item) whose parcel the watermark hasn't reached. Read from its checkpoint."""
+    state = spark.read.format("statestore").load(f"{out}/checkpoints/parcels")
+    return state.select("key.*", F.col("value.sum").alias("quantity")).toDF(*PARCEL_KEY, "item_id", "quantity")
+
+
+def _not_flushed(parcels: DataFrame, out: str) -> DataFrame:
+    """``parcels`` without those that ``flush_parcels`` has sent."""
+    spark = parcels.sparkSession
+    if not path_kind(spark, f"{out}/flushed"):
+        return parcels
+    sent = spark.read.parquet(f"{out}/flushed").select(*[F.col(c).alias(f"_{c}") for c in PARCEL_KEY])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PARCEL_KEY])
+    return parcels.join(sent, same, "left_anti")
+
+
+def flush_parcels(spark: SparkSession, items: DataFrame, out: str) -> DataFrame:
+    """Send the parcels that the stopped stream under ``out`` still holds.
+
+    Without a later order nothing would release them. Their messages join the
+    stream's under ``<out>/messages``. ``<out>/flushed`` remembers them, so that neither a
+    second run nor the stream, started again, sends them again. Returns all
+    messages sent this way.
+    """
+    held = parcel_encode(priced_parcels(held_quantities(spark, out), items), keep=PARCEL_KEY)
+    append_new(held, f"{out}/flushed", PARCEL_KEY)
+    messages = spark.read.parquet(f"{out}/flushed").select("key", "value")
+    write_batch(messages, f"{out}/messages", -1)  # before the stream's first batch
+    return messages
+
+
 def console_tap(df: DataFrame, batch_id: int) -> None:
     """Print every message of a batch as a JSON line, one partition at a time."""
     for row in df.select(F.to_json(F.struct("*"))).toLocalIterator():

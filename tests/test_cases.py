@@ -180,3 +180,20 @@ def test_tracking_gaps_on_a_made_up_ledger(spark):
         "order_id bigint, tracking_number string")
     got = sorted(tuple(r) for r in tracking.tracking_gaps(ledger).collect())
     assert got == [("JVLG0000000005", "JVLG0000000006", 2), ("JVLG0000000008", "JVLG0000000008", 1)]
+
+
+def test_text_behind_a_message_and_null_lines_are_rejected(spark):
+    head, tail = '{"order_id":1,"zipcode":"4821KK","item_id":', ',"timestamp":"2024-01-01T12:00:00"}'
+    line = '[{"item_id":1,"quantity":2}]'
+    bad = [f"{head}{line}{tail}{more}" for more in (" trailing", "{}", "}", "] x", ',{"order_id":2}', ',"v":{}')] + [
+        f"{head}{items}{tail}" for items in ("[null]", "[null, null]", '[{"item_id":1,"quantity":2},null]')]
+    good = [f"{head}{line}{tail}", f" {head}{line}{tail} \n", f'{head}[]{tail[:-1]},"more":{{"x":{{"y":"}} }}"}}}}}}']
+    table = spark.createDataFrame([(0, k, T0, None, m.encode()) for k, m in enumerate(bad + good)], ORDER_FEED)
+    assert sorted(r.msg_offset for r in orders.order_decode(table).collect()) == [len(bad), len(bad) + 1, len(bad) + 2]
+
+    status = '{"order_id":1,"tracking_number":"JVLG0000000002","status":"delivered","status_time":"2024-01-01T12:00:00"}'
+    posts = spark.createDataFrame([(k, T0, "/send-status", status + more) for k, more in enumerate(("", "\n", " x", status))], STATUS_FEED)
+    assert sorted(r.recv_id for r in statuses.accepted_statuses(posts).collect()) == [0, 1]
+    reply = '{"order_id":1,"tracking_number":"JVLG0000000002"}'
+    replies = spark.createDataFrame([(k, T0, "1", 200, reply + more, None, 5) for k, more in enumerate(("", " ", "<html>", reply))], CARRIER_REPLIES)
+    assert sorted(r.reply_id for r in tracking.accepted_responses(replies).collect()) == [0, 1]

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from lastmile.operators.dispatch import carrier_dispatch
 from lastmile.operators.orders import valid_orders
 from lastmile.operators.parcels import parcels
 from lastmile.operators.sequence import numbered_within
 from lastmile.operators.tracking import accepted_responses
 from lastmile.plans import catalogue_change, messages, queries
-from lastmile.plans.dispatch import dispatch_parcels, posting_to
+from lastmile.plans.dispatch import dispatch_parcels, posting_to, retry_requests
 from lastmile.plans.refresh import read_report
 from lastmile.session import run_folder
 from lastmile.sources.tables import path_kind, read_table
@@ -109,3 +110,41 @@ def test_numbering_goes_on_across_partitions(spark, partitions):
         mine = sorted((r for r in got if r.k == key), key=lambda r: r.v)
         assert [r.seq for r in mine] == list(range(1, len(mine) + 1))
         assert [r.previous for r in mine] == [None, *[r.v for r in mine]][:len(mine)]
+
+
+def test_calls_are_made_again_until_they_succeed(spark):
+    messages = spark.createDataFrame([(str(k), "{}") for k in range(12)], "key string, value string")
+
+    def carrier():
+        calls: dict[str, int] = {}
+
+        def post(key, value):  # made-up replies: some keys fail once, some always, some are refused
+            calls[key] = calls.get(key, 0) + 1
+            if int(key) % 4 == 1 and calls[key] == 1:
+                return None, None, "made-up time-out"
+            return {2: 503, 3: 422}.get(int(key) % 4, 200), str(calls[key]), None
+        return post
+
+    replies = carrier_dispatch(messages, carrier, partitions=2, wait_s=0.01).collect()
+    assert sorted((int(r.order_ref), r.status_code, r.body) for r in replies) == [
+        (k, [200, 200, 503, 422][k % 4], ["1", "2", "3", "1"][k % 4]) for k in range(12)]
+
+
+def test_requests_are_retried_once_a_run(spark):
+    # Made-up replies: order 1 succeeds at its third call, order 2 is refused at its second, order 3 never gets through.
+    good = '{"order_id": 1, "tracking_number": "JVLG0000000009"}'
+    first = spark.createDataFrame([(1, 500, "", None), (2, None, None, "refused"), (3, 502, "", None), (4, 404, "", None)],
+                                  "order_id bigint, status_code int, body string, error string")
+    answers = spark.createDataFrame([(1, 2, 503, ""), (1, 3, 200, good), (2, 2, 422, "")], "order_id bigint, call_no bigint, status_code int, body string")
+    asked = []
+
+    def call(waiting):
+        asked.append(sorted(tuple(r) for r in waiting.collect()))
+        return answers.join(waiting, ["order_id", "call_no"]).select("order_id", "status_code", "body", F.lit(None).cast("string").alias("error"))
+
+    out = run_folder(spark, "test-retries")
+    for _ in range(2):
+        got = sorted(tuple(r) for r in retry_requests(first, call, out).collect())
+        assert got == [(1, 3, 200, None, "JVLG0000000009"), (2, 2, 422, None, None), (3, 1, 502, None, None)]
+    assert asked == [[(1, 2), (2, 2), (3, 2)], [(1, 3), (3, 2)], [(3, 2)], [(3, 2)]]
+    assert spark.read.parquet(f"{out}/ledger").count() == 1

@@ -7,13 +7,14 @@ import datetime as dt
 import json
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from lastmile.plans.refresh import read_report
 from lastmile.schemas import ITEM_MASTER, ORDER_FEED
 from lastmile.streaming.jobs import report_batch
-from lastmile.streaming.parcels import start_parcel_stream
-from lastmile.streaming.runner import run_to_end
+from lastmile.streaming.parcels import flush_parcels, start_parcel_stream
+from lastmile.streaming.runner import fan_out, run_to_end, start
 
 UTC = dt.timezone.utc
 
@@ -66,7 +67,6 @@ def test_replayed_report_batch_changes_nothing(spark, data_dir):
 
 def test_dedup_drops_resends_from_later_batches(spark):
     from lastmile.streaming.jobs import first_copies, write_new_copies
-    from lastmile.streaming.runner import start
 
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source = f"{work}/input"
@@ -108,3 +108,55 @@ def test_catalogue_edits_show_in_the_next_batch(spark):
     # after the catalogue changed, and is measured with the new heights.
     assert run([(0, (100, 0)), (1, (102, 5))], 30) == {"100": 30 * 24 * 19}
     assert run([(2, (101, 20))], 10) == {"100": 30 * 24 * 19, "102": 10 * 24 * 19}
+
+
+def test_held_parcels_are_flushed_once(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    source, out = f"{work}/input", f"{work}/stream"
+    items = spark.createDataFrame([(1, 30, 24, 19, 4, 199)], ITEM_MASTER)
+    keys = lambda: sorted(r.key for r in spark.read.parquet(f"{out}/messages").collect())
+
+    def run(first_offset, orders):
+        rows = [(0, first_offset + k, dt.datetime(2024, 1, 1, 13, first_offset + k, tzinfo=UTC), None, message(o, m)) for k, (o, m) in enumerate(orders)]
+        spark.createDataFrame(rows, ORDER_FEED).write.mode("append").parquet(source)
+        run_to_end(*start_parcel_stream(spark, spark.readStream.schema(ORDER_FEED).parquet(source), items, out))
+
+    run(0, [(1, 0), (2, 5), (3, 6)])
+    assert keys() == ["1"]
+    for _ in range(2):
+        assert sorted(r.key for r in flush_parcels(spark, items, out).collect()) == ["2", "3"]
+        assert keys() == ["1", "2", "3"]
+    run(3, [(4, 20), (5, 30)])
+    assert keys() == ["1", "2", "3", "4"]
+
+
+def test_finished_sinks_are_left_out_when_a_batch_runs_again(spark):
+    marks, got, broken = tempfile.mkdtemp(prefix="run-", dir="/tmp"), [], [True]
+
+    def second(df, batch_id):
+        if broken.pop():
+            raise OSError("made-up failure")
+        got.append(("second", batch_id))
+
+    send = fan_out({"first": lambda df, batch_id: got.append(("first", batch_id)), "second": second}, marks)
+    with pytest.raises(OSError):
+        send(spark.range(3), 0)
+    broken.append(False)
+    send(spark.range(3), 0)
+    broken.append(False)
+    send(spark.range(3), 1)
+    assert got == [("first", 0), ("second", 0), ("first", 1), ("second", 1)]
+
+
+def test_counts_cover_more_batches_than_a_query_remembers(spark):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        for minute in (50, 1, 2, 3, 4):  # the second still counts, as the watermark takes a batch to move
+            spark.createDataFrame([(dt.datetime(2024, 1, 1, 12, minute, tzinfo=UTC),)], "at timestamp").coalesce(1).write.mode("append").parquet(f"{work}/in")
+            stream = spark.readStream.schema("at timestamp").option("maxFilesPerTrigger", 1).parquet(f"{work}/in")
+        counts = stream.observe("read", F.count(F.lit(1)).alias("rows_read")).withWatermark("at", "1 minute").groupBy("at").count()
+        totals = run_to_end(start(counts, lambda df, batch_id: df.count(), f"{work}/checkpoint"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert totals == {"rows_dropped_by_watermark": 3, "rows_read": 5}
