@@ -123,7 +123,7 @@ class Aligner:
         # Each id in decimal with the mark that follows it: inside a group, and at its side's end.
         written_out = [f"{i}{mark}".encode() for n, marks in ((len(self.a.pieces), ",|"), (len(self.b.pieces), ",;"))
                        for i in range(n) for mark in marks]
-        self.marked = np.array(written_out, dtype=object)
+        self.marked = np.array(written_out)  # of one width, filled up with zero bytes
 
     def align(self, a_ids: list[int], b_ids: list[int]) -> tuple[np.ndarray, np.ndarray, bytes]:
         """The last ids of A and of B in each group, and all groups as ``a1,a2|b1;a3|b2,b3``."""
@@ -141,7 +141,7 @@ class Aligner:
         b_marked[b_last] += 1
         order[np.arange(len(a)) + np.repeat(b_rank - b_size, a_size)] = a_marked
         order[np.arange(len(b)) + np.repeat(a_rank, b_size)] = b_marked
-        return a[a_last], b[b_last], b"".join(self.marked[order].tolist())[:-1]
+        return a[a_last], b[b_last], self.marked[order].tobytes().translate(None, b"\0")[:-1]
 
 
 _loaded: dict[tuple[str, str], Aligner] = {}
