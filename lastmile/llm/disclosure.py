@@ -77,7 +77,7 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     """``term`` and ``disclosure`` (largest share of a value's information that the term reveals).
 
     ``found`` has ``doc_id``, ``text`` and ``spans``. Words near values are counted by
-    their different surroundings, and over all texts of the corpus.
+    their different surroundings, and over all different texts of the corpus, so copies change nothing.
     """
     values = found.where(F.size("spans") > 0).select("text", F.explode("spans").alias("s"))
     around = values.select(F.xxhash64(F.lower("s.value")).alias("value"), F.lower(F.concat_ws(
@@ -88,10 +88,11 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     terms = together.select("term").distinct()
     if terms.isEmpty():
         return terms.withColumn("disclosure", F.lit(0.0))
-    words = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    of_term = dimension_join(words, terms, "term", "inner").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    same = F.xxhash64("text").alias("same")
+    words = found.select(same, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    of_term = dimension_join(words, terms, "term", "inner").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     of_value = around.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    n = found.count()
+    n = found.select(same).distinct().count()
     joined = together.join(of_value, "value").join(of_term, "term")
     # log(p(both) / (p(term) * p(value))) / -log(p(value)): 1 if the term never stands without the value
     share = F.log(F.col("both") * n / (F.col("n_term") * F.col("n_value"))) / F.greatest(F.log(F.lit(n) / F.col("n_value")), F.lit(1e-9))

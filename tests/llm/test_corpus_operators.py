@@ -207,3 +207,24 @@ def test_pipeline_keeps_clean_documents(docs, spark, tmp_path):
     twice = corpus_pipeline.hide_personal_data(spark, table.union(table).withColumn("spans", F.lit(1)), str(tmp_path))
     assert twice.count() == 24 and twice.columns == [*table.columns, "spans"]  # repeated ids don't multiply rows
     assert {r.doc_id // 1000 for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(texts)
+
+
+def test_each_licence_rule_has_a_text(spark):
+    rows = [(k, "Intro. " + ".\n".join(licences.SENTENCES[n].capitalize() for n in names) + ".") for k, (_, names) in enumerate(licences.RULES)]
+    got = {r.doc_id: r.licences for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {k: [licence] for k, (licence, _) in enumerate(licences.RULES)}
+    lines = ["All rights reserved.", "// SPDX-License-Identifier: GPL-3.0-or-later", "Copyright 2020 X. All rights reserved.\nRedistribution and use in source and "
+             "binary forms, with or without modification, are permitted", "The rights are reserved."]
+    got = licences.scan_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r.licences for r in got] == [["All rights reserved"], ["GPL-3.0-or-later"], ["BSD-2-Clause"], []]
+
+
+@pytest.mark.parametrize("copies", [0, 1000])
+def test_disclosing_names_are_hidden_whatever_their_copies(spark, copies):
+    """A made-up first name stands only beside one address, the last name also in six texts without it."""
+    texts = [f"w{k} Zoltan Varga a.b@example.org x{k}" for k in range(5)] + [f"y{k} Varga z{k}" for k in range(6)] + [f"text {k}" for k in range(200)]
+    table = spark.createDataFrame(list(enumerate(texts + texts[:1] * copies)), "doc_id bigint, text string")
+    found = disclosure.find_personal_data(table)
+    got = {r.doc_id: r.hidden for r in found.select("doc_id", disclosure.masked(found.text, found.spans).alias("hidden")).collect()}
+    assert got[0] == "w0  [term] [email] x0" and got[5] == "y0 [term] z0"
+    assert all(got[k] == texts[k] for k in range(11, 211)) and (not copies or got[1210] == got[0])
