@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", required=True)
     parser.add_argument("--every", default=None, help="stream trigger interval, e.g. '5 seconds'")
     parser.add_argument("--carrier", default=None, help="address that dispatch posts parcels to")
+    parser.add_argument("--print", action="store_true", help="parcel-stream also prints every message, which passes all of them through the driver")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -61,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "parcel-stream":
         started = start_parcel_stream(spark, stream_table(spark, args.tables, "order_feed"),
                                       lambda: read_table(spark, args.tables, "item_master"), args.out,
-                                      trigger=_trigger(args.every), tap=console_tap)
+                                      trigger=_trigger(args.every), tap=console_tap if args.print else None)
         print(json.dumps(run_to_end(*started)))
     elif args.job == "order-archive":
         run_to_end(start(stream_table(spark, args.tables, "order_feed"),
