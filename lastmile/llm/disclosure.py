@@ -34,6 +34,7 @@ PATTERNS = {
 _CUES = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
+BLOCK = 128  # items folded into one array or text at a time, since each step of a fold copies what it has
 
 
 def _holds(kind: str, value: Column) -> Column:
@@ -47,10 +48,16 @@ def _holds(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items."""
+    # As the only item of an array, ``items`` is worked out once and not for each block.
+    return F.flatten(F.transform(F.array(items), lambda xs: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(xs) - 1) / BLOCK).cast("int")), lambda b: F.slice(xs, b * BLOCK + 1, BLOCK))))
+
+
 def _matches(text: Column, kind: str, pattern: Column) -> Column:
     """All matches of a pattern with their places."""
     between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
 
     def add(s: Column, pair: Column) -> Column:
         start = s["at"] + F.length(pair["gap"])
@@ -58,7 +65,12 @@ def _matches(text: Column, kind: str, pattern: Column) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.when(pair["value"].isNull(), s["spans"]).otherwise(F.array_append(s["spans"], span)).alias("spans"))
 
-    return F.aggregate(F.arrays_zip(between.alias("gap"), found.alias("value")), state, add, lambda s: s["spans"])
+    def add_block(s: Column, block: Column) -> Column:
+        state = F.struct(s["at"].alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.aggregate(block, state, add, lambda t: F.struct(t["at"].alias("at"), F.array_append(s["blocks"], t["spans"]).alias("blocks")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("blocks"))
+    return F.aggregate(_in_blocks(F.arrays_zip(between.alias("gap"), found.alias("value"))), start, add_block, lambda s: F.flatten(s["blocks"]))
 
 
 def base_spans(text: Column) -> Column:
@@ -121,12 +133,26 @@ def find_personal_data(docs: DataFrame, *more: str) -> DataFrame:
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets, or deleted if it is a ``secret``."""
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    state = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+
+    def add_block(s: Column, block: Column) -> Column:
+        # The text from where the last block ended to the furthest end in this one.
+        until = F.greatest(s["at"], F.array_max(F.transform(block, lambda span: span["end"])))
+        part = F.substring(text, s["at"] + 1, until - s["at"])
+        return F.struct(until.alias("at"), F.array_append(s["parts"], _hidden(part, s["at"], block)).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    whole = F.aggregate(_in_blocks(ordered), start, add_block,
+                        lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+
+def _hidden(part: Column, offset: Column, spans: Column) -> Column:
+    """``part``, which begins at ``offset`` of the text and ends with the last of ``spans``, with these replaced."""
 
     def add(s: Column, span: Column) -> Column:
-        gap = F.substring(text, s["at"] + 1, F.greatest(span["start"] - s["at"], F.lit(0)))
+        gap = F.substring(s["part"], s["at"] - offset + 1, F.greatest(span["start"] - s["at"], F.lit(0)))
         mark = F.when((span["start"] < s["at"]) | (span["kind"] == "secret"), "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        return F.struct(F.greatest(s["at"], span["end"]).alias("at"), F.concat(s["out"], gap, mark).alias("out"))
+        return F.struct(s["part"].alias("part"), F.greatest(s["at"], span["end"]).alias("at"), F.concat(s["out"], gap, mark).alias("out"))
 
-    hidden = F.aggregate(ordered, state, add, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, hidden).otherwise(text)
+    # The part is a field of the state, so that it is cut out once for all spans.
+    return F.aggregate(spans, F.struct(part.alias("part"), offset.alias("at"), F.lit("").alias("out")), add, lambda s: s["out"])
