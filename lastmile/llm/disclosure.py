@@ -97,12 +97,12 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
         F.expr(f"substring(text, s.end + 1, {NEAR})"))).alias("near")).distinct()
     pairs = around.select("value", F.explode(F.array_distinct(F.regexp_extract_all("near", F.lit(WORD), F.lit(0)))).alias("term"))
     together = written(pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(f"both >= {MIN_CONTEXTS}"), "near-values")
-    terms = together.select("term").distinct()
-    if terms.isEmpty():
-        return terms.withColumn("disclosure", F.lit(0.0))
+    if together.isEmpty():
+        return together.select("term", F.lit(0.0).alias("disclosure"))
     same = F.xxhash64("text").alias("same")
     words = found.select(same, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    of_term = dimension_join(words, terms, "term", "inner").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # All words are counted before the join, which then has one row for each word and not for each text.
+    of_term = words.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     of_value = around.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
     n = found.select(same).distinct().count()
     joined = together.join(of_value, "value").join(of_term, "term")
