@@ -90,12 +90,15 @@ def status_merge(report_orders: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def ledger_status_update(ledger: DataFrame, events: DataFrame) -> DataFrame:
-    """Ledger rows with the status of their order's latest event; ``changed``
-    tells whether the row moved away from its empty status."""
-    latest = latest_status(events).select("order_id", "status")
+    """Ledger rows with the status of their order's latest event; rows of orders
+    without one keep the status they have, if ``ledger`` holds any. ``changed``
+    tells whether the status differs from that of before."""
+    latest = latest_status(events).select("order_id", F.col("status").alias("_new"))
+    old = F.col("status") if "status" in ledger.columns else F.lit(None).cast("string")
+    status = F.coalesce(F.col("_new"), old)
     return (ledger.join(latest, "order_id", "left")
-            .select("reply_id", "order_id", "tracking_number", "status",
-                    F.col("status").isNotNull().alias("changed")))
+            .select("reply_id", "order_id", "tracking_number", status.alias("status"),
+                    (~status.eqNullSafe(old)).alias("changed")))
 
 
 def pending_parcels(ledger: DataFrame, events: DataFrame) -> DataFrame:

@@ -102,31 +102,6 @@ def sync_counts(orders: DataFrame, events: DataFrame, sync_log: DataFrame) -> Da
     return sync_cursor(orders, events, sync_log).select("sync_type", F.col("n_read").alias("n"))
 
 
-def analytics_insert(orders: DataFrame, sync_log: DataFrame) -> DataFrame:
-    """Rows one sync appends to the report: orders whose first record arrived
-    after the cursor. An id whose first record is already loaded is not
-    appended again, and later repeats of a new id are not appended."""
-    first = first_orders(orders)
-    cursor = cursor_value(sync_log, None)
-    return first.where(after(F.col("msg_ts"), cursor)).select(
-        "order_id", "zipcode", items_json(F.col("items")).alias("items"),
-        F.col("order_ts").alias("order_timestamp"))
-
-
-def analytics_insert_repeats(orders: DataFrame, sync_log: DataFrame) -> DataFrame:
-    """New records not appended because their order id is already in the
-    report or appeared earlier in the same sync."""
-    cursor = cursor_value(sync_log, None)
-    new = orders.where(after(F.col("msg_ts"), cursor))
-    first = first_orders(orders, ["msg_partition", "msg_offset", "msg_ts"]).select(
-        "order_id", F.col("msg_partition").alias("_fp"), F.col("msg_offset").alias("_fo"),
-        F.col("msg_ts").alias("_fts"))
-    return (new.join(first, "order_id")
-            .where((F.col("msg_partition") != F.col("_fp")) | (F.col("msg_offset") != F.col("_fo")))
-            .select("msg_partition", "msg_offset", "order_id",
-                    after(F.col("_fts"), cursor).alias("id_inserted_this_sync")))
-
-
 def cursor_missed_statuses(events: DataFrame, sync_log: DataFrame) -> DataFrame:
     """Events an event-time cursor skips for ever: their status date is at or
     before the parcel cursor but they arrived after it."""

@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder holding ``order_feed``,
 ``item_master``, ``carrier_replies``, ``status_feed`` and ``sync_log`` and
-returns a DataFrame; nothing runs until the caller acts on it.
+returns a DataFrame. Nothing runs until the caller acts on it, except where a query writes a table first.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lastmile.operators import approx, catalogue, history, orders, parcels, quality, reports, statuses, tracking
 from lastmile.operators import warehouse
+from lastmile.plans.named_tables import insert_after_last_sync, update_ledger
 from lastmile.schemas import REPORT_COLUMNS
+from lastmile.session import run_folder
 from lastmile.sources.tables import read_table
 
 
@@ -288,8 +290,9 @@ def status_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_status_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Ledger rows with their order's latest status and whether they changed."""
-    return statuses.ledger_status_update(_ledger(spark, folder), _events(spark, folder))
+    """The ledger as written with each order's latest status, and which rows changed."""
+    path, _ = update_ledger(_ledger(spark, folder), _events(spark, folder), run_folder(spark, "ledger"))
+    return spark.read.parquet(path)
 
 
 def pending_parcels(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,8 +350,8 @@ def analytics_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def analytics_insert(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders one sync appends to the report under its order-id key."""
-    return warehouse.analytics_insert(_valid(spark, folder), _sync_log(spark, folder))
+    """Orders that the next sync appends to the order table under its order-id key."""
+    return insert_after_last_sync(_valid(spark, folder), _sync_log(spark, folder))
 
 
 def orders_since(spark: SparkSession, folder: str) -> DataFrame:

@@ -97,3 +97,36 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if path_kind(spark, path) == "file":
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
     return reader.parquet(path)
+
+
+# Topic records as columns of the order feed.
+TOPIC_COLUMNS = {"partition": "msg_partition", "offset": "msg_offset", "timestamp": "msg_ts", "key": "msg_key", "value": "msg_value"}
+# A topic is read from its start, and records that have expired there don't stop the reader.
+TOPIC_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+FIXED_BY_SOURCE = ("kafka", "jdbc")  # formats that take no schema from the reader
+
+
+def shaped(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the columns and types of the table ``name``; records of a topic become order feed rows."""
+    if "msg_value" not in rows.columns and name == "order_feed":
+        rows = rows.withColumnsRenamed(TOPIC_COLUMNS)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in TABLE_SCHEMAS[name]])
+
+
+def _reader(reader, name: str, source: str, options: dict[str, str] | None):
+    if source not in FIXED_BY_SOURCE:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.format(source).options(**(TOPIC_OPTIONS if source == "kafka" else {}) | (options or {}))
+
+
+def read_source(spark: SparkSession, name: str, source: str, path: str | None = None,
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Batch read of one log or catalogue table from any format that Spark knows,
+    such as ``json``, ``orc``, ``jdbc`` or ``kafka``, with that format's options."""
+    return shaped(_reader(spark.read, name, source, options).load(path), name)
+
+
+def stream_source(spark: SparkSession, name: str, source: str, path: str | None = None,
+                  options: dict[str, str] | None = None) -> DataFrame:
+    """Streaming read with the same formats, as far as they can be streamed."""
+    return shaped(_reader(spark.readStream, name, source, options).load(path), name)
