@@ -7,6 +7,8 @@ Spark prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import os
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +65,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file only if nothing is at ``path``; False when something is.
+
+    Of several writers, one succeeds, and no reader sees half a file. The store must
+    refuse to rename onto an existing file, as HDFS does.
+    """
+    draft = f"{path}.{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    files, at = _files(spark, path)
+    own = _files(spark, draft)[1]
+    if files.getScheme() != "file":
+        done = files.rename(own, at)
+    else:  # local renames overwrite, links don't
+        try:
+            os.link(own.toUri().getPath(), at.toUri().getPath())
+            done = True
+        except FileExistsError:
+            done = False
+    if files.exists(own):
+        files.delete(own, False)
+    return done
+
+
 def append_new(rows: DataFrame, path: str, keys: list[str]) -> None:
     """Append the rows whose ``keys`` (null is a value) the table at ``path`` doesn't
     hold yet, so that a second run adds nothing. ``keys`` are unique in ``rows``."""
