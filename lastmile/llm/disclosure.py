@@ -99,12 +99,16 @@ def disclosing_terms(found: DataFrame) -> DataFrame:
     together = written(pairs.groupBy("value", "term").agg(F.count(F.lit(1)).alias("both")).where(f"both >= {MIN_CONTEXTS}"), "near-values")
     if together.isEmpty():
         return together.select("term", F.lit(0.0).alias("disclosure"))
-    same = F.xxhash64("text").alias("same")
-    words = found.select(same, F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    # All words are counted before the join, which then has one row for each word and not for each text.
-    of_term = words.distinct().groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    # Words of all texts are counted where they are read. Only texts with copies are told apart, to take these off again.
+    same = found.select(F.xxhash64("text").alias("same"), "text")
+    sizes = written(same.groupBy("same").agg(F.count(F.lit(1)).alias("copies")), "text-copies")
+    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term")
+    copied = dimension_join(same, sizes.where("copies > 1"), "same", "inner").select("same", "copies", word).distinct()
+    of_term = (same.select(word).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+               .unionByName(copied.groupBy("term").agg(F.sum(1 - F.col("copies")).alias("n")))
+               .groupBy("term").agg(F.sum("n").alias("n_term")))
     of_value = around.groupBy("value").agg(F.count(F.lit(1)).alias("n_value"))
-    n = found.select(same).distinct().count()
+    n = sizes.count()
     joined = together.join(of_value, "value").join(of_term, "term")
     # log(p(both) / (p(term) * p(value))) / -log(p(value)): 1 if the term never stands without the value
     share = F.log(F.col("both") * n / (F.col("n_term") * F.col("n_value"))) / F.greatest(F.log(F.lit(n) / F.col("n_value")), F.lit(1e-9))
