@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from lastmile.llm.components import components
 from lastmile.llm.tables import texts, written
 from lastmile.llm.words import mix, shingle_set
+from lastmile.operators.joins import dimension_join
 
 PLACES = 1 << 20
 BANDS, ROWS = 32, 4  # at a similarity of 0.8, a pair shares no band once in 20 million times
@@ -85,14 +86,14 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
             for doc_id, text in zip(b["doc_id"], b["text"]):
                 s = shingle_set(text, words)
                 if not len(s):
-                    rows.append((doc_id, 0, 0, 0, None, None))
+                    rows.append((doc_id, 0, None, None, None))
                     continue
                 sig = signature(s)
-                digest = np.array([np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s ^ np.uint64(0x5851F42D4C957F2D)))]).view(np.int64)
-                rows.append((doc_id, len(s), digest[0], digest[1], band_keys(sig), sketch(sig)))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "d1", "d2", "bands", "sketch"])
+                digest = np.array([len(s), np.bitwise_xor.reduce(mix(s)), np.add.reduce(mix(s ^ np.uint64(0x5851F42D4C957F2D)))], dtype=np.uint64)
+                rows.append((doc_id, len(s), digest.tobytes(), band_keys(sig), sketch(sig)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands", "sketch"])
 
-    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, d1 bigint, d2 bigint, bands array<bigint>, sketch binary")
+    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch binary")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -173,8 +174,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     docs = texts(docs)
     least = max(0.0, percent / 100 - MARGIN) * LENGTH
     described = written(_described(docs, words), "signatures")
-    classes = described.where("n_shingles > 0").groupBy("n_shingles", "d1", "d2").agg(F.min("doc_id").alias("rep"))
-    members = written(described.select("doc_id", "n_shingles", "d1", "d2").join(classes, ["n_shingles", "d1", "d2"], "left")
+    classes = described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("n"))
+    copied = written(classes.where("n > 1").select("digest", "rep"), "copied-sets")
+    # All copies of one text have the same digest, so they are never gathered in one task.
+    members = written(dimension_join(described.select("doc_id", "n_shingles", "digest"), copied, "digest")
                       .select("doc_id", "n_shingles", F.coalesce("rep", "doc_id").alias("rep")), "equal-sets")
     reps = described.join(members.where("doc_id = rep and n_shingles > 0").select("doc_id"), "doc_id")
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 40  # bytes from one window's start to the next
@@ -138,13 +138,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return ToxicityModel(first, second, _fit_logistic(seen[["a", "b", "c"]].to_numpy(), y))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1) of every whole text; null and empty
-    texts get the score of a text without any toxic window."""
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """The score (0 to 1) of a whole text; null and empty texts get that of a text without any toxic window."""
+
+    @F.pandas_udf("double")
+    def score(part: pd.Series) -> pd.Series:
+        return pd.Series(_scores(gain_features(part, model.toxic_dictionary, model.ordinary_dictionary), model.weights))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            found = gain_features(b["text"], model.toxic_dictionary, model.ordinary_dictionary)
-            yield pd.DataFrame({"doc_id": b["doc_id"], "score": _scores(found, model.weights)})
+    return score(F.coalesce(text, F.lit("")))
 
-    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInPandas(score, "doc_id bigint, score double")
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``doc_id`` and ``score`` of every row."""
+    return docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))

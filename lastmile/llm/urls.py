@@ -4,7 +4,11 @@ One model learns accepted URLs, the other rejected ones. Each is a Markov model
 variable order: a character's probability after its longest known context is
 smoothed with those after ever shorter contexts. A URL is blocked if the mean
 log-likelihood difference per character exceeds a threshold, which is set so
-that at most ``MAX_LOSS`` of held-out accepted URLs would be blocked.
+that at most ``MAX_LOSS`` of the URLs not known as unwanted would be blocked.
+
+No host vouches for itself: hosts are dealt into ``FOLDS``, and a URL is scored by
+a model of accepted URLs that never saw its host. So an unwanted site that no
+word tells of can still stand out from the others.
 """
 
 from __future__ import annotations
@@ -17,7 +21,8 @@ from lastmile.operators.joins import dimension_join
 
 ORDER = 5  # longest context in characters
 SMOOTHING = 2.0
-MAX_LOSS = 0.005
+MAX_LOSS = 0.02
+FOLDS = 4
 # Words that mark a host as unwanted and so give the rejected examples.
 UNWANTED = ("spam", "casino", "pills", "bets", "adult", "ads-")
 
@@ -47,24 +52,28 @@ def _grams(urls: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def character_odds(urls: DataFrame) -> DataFrame:
-    """``gram`` and ``odds``: the log of how much likelier its last character is among rejected URLs.
+    """``gram`` and ``odds``: how much likelier its last character is among rejected URLs, as a log,
+    for each fold of hosts against the accepted URLs of the other folds.
 
-    ``urls`` has ``site``, ``good`` and ``bad`` (0 or 1, both 0 for no example).
+    ``urls`` has ``site``, ``fold`` and ``bad`` (whether it is an example of rejected URLs).
     """
-    full = written(_grams(urls, ["good", "bad"]).groupBy("gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")), "grams")
+    models = ["bad", *[f"good{fold}" for fold in range(FOLDS)]]
+    learned = [F.count_if("bad").alias("bad"), *[F.count_if(~F.col("bad") & (F.col("fold") != fold)).alias(f"good{fold}") for fold in range(FOLDS)]]
+    full = written(_grams(urls, ["fold", "bad"]).groupBy("gram").agg(*learned), "grams")
     known = None
     for order in range(ORDER + 1):  # contexts of 0, 1, 2 ... characters
-        short = full.groupBy(F.expr(f"right(gram, {order + 1})").alias("gram")).agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        short = full.groupBy(F.expr(f"right(gram, {order + 1})").alias("gram")).agg(*[F.sum(m).alias(m) for m in models])
         context = F.expr("left(gram, length(gram) - 1)")
-        totals = short.groupBy(context.alias("context")).agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
+        totals = short.groupBy(context.alias("context")).agg(*[F.sum(m).alias(f"all_{m}") for m in models])
         short = short.withColumn("context", context).join(totals, "context")
         if known is None:
-            lower = short.select("*", F.lit(1 / 128).alias("low_good"), F.lit(1 / 128).alias("low_bad"))
+            lower = short.select("*", *[F.lit(1 / 128).alias(f"low_{m}") for m in models])
         else:
             lower = short.withColumn("next", F.expr(f"right(gram, {order})")).join(known, "next")
-        p = lambda c: ((F.col(c) + SMOOTHING * F.col(f"low_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"low_{c}")
-        known = lower.select(F.col("gram").alias("next"), p("good"), p("bad"))
-    return written(known.select(F.col("next").alias("gram"), F.log(F.col("low_bad") / F.col("low_good")).alias("odds")), "odds")
+        known = lower.select(F.col("gram").alias("next"), *[
+            ((F.col(m) + SMOOTHING * F.col(f"low_{m}")) / (F.col(f"all_{m}") + SMOOTHING)).alias(f"low_{m}") for m in models])
+    odds = F.array(*[F.log(F.col("low_bad") / F.col(f"low_{m}")) for m in models[1:]])
+    return written(known.select(F.col("next").alias("gram"), odds.alias("odds")), "odds")
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ...] = UNWANTED) -> DataFrame:
@@ -74,20 +83,22 @@ def filter_urls(pages: DataFrame, rules: dict[str, str], unwanted: tuple[str, ..
     path to a verdict, and win over the models. Null URLs and those without a host
     have the score 0 and are allowed, as all are if no URL is an example of unwanted ones.
     """
-    host, path = host_and_path(F.coalesce("url", F.lit("")))
-    parsed = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("rule", site_rule(F.col("host"), F.col("path"), rules))
-    # Models see the host and the path without digits, which say nothing about a site.
-    sites = parsed.where("host <> ''").groupBy(F.concat("host", F.regexp_replace("path", "[0-9]+", "0")).alias("site")).agg(F.first("host").alias("host"))
+    url = F.coalesce("url", F.lit(""))
+    host, path = host_and_path(url)
+    # Models see the whole URL behind the scheme, with 0 for every number, since its value says nothing about a site.
+    behind_host = F.regexp_extract(url, r"(?s)://[^/?#]*(.*)", 1)
+    parsed = pages.select("page_id", host.alias("host"), path.alias("path"), F.concat(
+        host, F.regexp_replace(behind_host, "[0-9]+", "0")).alias("site")).withColumn("rule", site_rule(F.col("host"), F.col("path"), rules))
     marked = F.greatest(F.lit(False), *[F.contains("host", F.lit(w)) for w in unwanted])
-    held = F.pmod(F.xxhash64("site"), F.lit(4)) == 0
-    sites = written(sites.select("site", marked.alias("marked"), held.alias("held")), "sites")
-    odds = character_odds(sites.select("site", F.expr("int(not marked and not held)").alias("good"), F.expr("int(marked)").alias("bad")))
-    scored = written(dimension_join(_grams(sites, ["site", "marked", "held"]), odds, "gram", "inner")
-                     .groupBy("site", "marked", "held").agg(F.avg("odds").alias("score")), "scores")
-    limits = scored.agg(F.expr(f"percentile_approx(score, {1 - MAX_LOSS}, 10000) filter (where held and not marked)"), F.count_if("marked")).first()
+    fold = F.pmod(F.xxhash64(F.regexp_replace("host", r"\A(?:www|m)\.", "")), F.lit(FOLDS)).cast("int")
+    sites = written(parsed.where("host <> ''").groupBy("site").agg(F.min("page_id").alias("id"), F.first("host").alias("host"))
+                    .select("id", "site", marked.alias("bad"), fold.alias("fold")), "sites")
+    grams = _grams(sites, ["id", "fold"])
+    by_id = dimension_join(grams, character_odds(sites), "gram", "inner").groupBy("id").agg(F.avg(F.expr("odds[fold]")).alias("score"))
+    scored = written(sites.join(by_id, "id").select("site", "bad", "score"), "scores")
+    limits = scored.agg(F.expr(f"percentile_approx(score, {1 - MAX_LOSS}, 10000) filter (where not bad)"), F.count_if("bad")).first()
     threshold = max(0.0, limits[0] or 0.0) if limits[1] else float("inf")
-    key = F.concat("host", F.regexp_replace("path", "[0-9]+", "0"))
-    judged = parsed.withColumn("site", key).join(scored.select("site", "score"), "site", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    judged = parsed.join(scored.select("site", "score"), "site", "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     by_rule = F.coalesce(*[F.when(F.col("rule") == r, v) for r, v in rules.items()], F.lit(None).cast("string"))
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         by_rule, F.when(F.col("score") > threshold, "block").otherwise("allow")).alias("verdict"), "score")

@@ -171,6 +171,18 @@ def test_urls_follow_rules_then_models(spark):
     assert [got[k].rule for k in (82, 83, 84)] == ["net/", None, "example.net/en/"]
 
 
+def test_unwanted_hosts_without_a_known_word_stand_out(spark):
+    # Made-up hosts: ordinary ones are built from a few syllables, unwanted ones from other letters.
+    rng = np.random.default_rng(5)
+    ordinary = ["".join(rng.choice(["the", "re", "in", "on"], 3)) for _ in range(40)]
+    unwanted = ["casino-cash.example.org", "big-casino.example.org", "jackpot-cash.example.org"]
+    sites = [(f"www.{h}.example.org", part) for h in ordinary for part in ordinary[:10]] + [(h, part) for h in unwanted for part in ordinary[:2]]
+    rows = [(k, f"https://{host}/{part}/{k}?page={k}") for k, (host, part) in enumerate(sites)]
+    got = urls.filter_urls(spark.createDataFrame(rows, "page_id bigint, url string"), {}, ("casino",))
+    blocked = [r.host for r in got.where("verdict = 'block'").collect()]
+    assert all(blocked.count(h) == 2 for h in unwanted) and len(blocked) <= 6 + urls.MAX_LOSS * len(rows)
+
+
 def test_toxicity_is_learned_from_labels(spark):
     rng = np.random.default_rng(2)
     # Made-up insults among made-up words.
