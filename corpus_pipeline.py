@@ -19,22 +19,29 @@ from lastmile.llm.disclosure import find_personal_data, masked
 from lastmile.llm.idfiles import word_ids
 from lastmile.llm.minhash import near_duplicates
 from lastmile.llm.tables import read_table, written
-from lastmile.llm.toxicity import fit_toxicity, score_toxicity
+from lastmile.llm.toxicity import fit_toxicity, toxicity
 
 TOXIC_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a toxicity score below ``TOXIC_FROM``; the scores are learned from the table ``labels``."""
+    """Documents with a toxicity score below ``TOXIC_FROM``; the scores are learned from the table ``labels``.
+
+    Each row is judged by its own text, so null and repeated ids make no difference.
+    """
     model = fit_toxicity(docs, read_table(spark, folder, "labels"))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= TOXIC_FROM).select("doc_id")
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return docs.where(toxicity(F.col("text"), model) < TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its runs of five words."""
-    copies = near_duplicates(docs, words=5, percent=80).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group that shares 80 % of its runs of five words.
+
+    Rows are numbered for this, so those with null or repeated ids are told apart
+    too. Rows without any word all stay.
+    """
+    numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    copies = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words=5, percent=80).where("not kept").select(F.col("doc_id").alias("row"))
+    return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
