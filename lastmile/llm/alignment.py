@@ -8,7 +8,9 @@ The last tokens of a group are linked: they end together.
 
 How often each pair of ids is linked in the whole corpus takes a shuffle.
 Documents are therefore kept in blocks, which ask for each of their distinct
-pairs once, however often a pair occurs.
+pairs once, however often a pair occurs. A block is stored as many short rows, one
+for each document and each slice of its pairs, since Spark holds rows by the
+thousand; only the last step puts a block together again, one at a time.
 """
 
 from __future__ import annotations
@@ -26,12 +28,14 @@ from pyspark.sql import functions as F
 
 from lastmile.llm.tables import texts, written
 
-BLOCK_LINKS = 500_000  # a block closes with the document that reaches this many links
+BLOCK_LINKS = 500_000  # a block closes with the document that reaches this many links, itself counted as one more
+SLICE = 1_024  # pairs in a row
 BATCH = 128
 # How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_SCHEMA = ("block bigint, doc_ids array<bigint>, n_a array<int>, n_b array<int>, n_links array<int>, "
-                "groups array<string>, links array<int>, pairs array<bigint>, times array<int>")
+# A row holds a document, whose links name places in its block's pairs, or the pairs from place ``first`` on.
+BLOCK_SCHEMA = ("block bigint, doc_id bigint, n_a bigint, n_b bigint, groups string, links array<int>, "
+                "first int, pairs array<bigint>, times array<int>")
 
 # Byte-level vocabularies spell bytes as letters: visible ones of Latin-1 as themselves, the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -173,16 +177,25 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, told: Callabl
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, part, block = aligner(byte_file, piece_file), TaskContext.get().partitionId(), 0
         width = len(both.b.pieces)
-        schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), *[(c, pa.list_(pa.int32())) for c in ("n_a", "n_b", "n_links")],
-                            ("groups", pa.list_(pa.string())), ("links", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
+        schema = pa.schema([("block", pa.int64()), ("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("groups", pa.string()),
+                            ("links", pa.list_(pa.int32())), ("first", pa.int32()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int32()))])
         rows: list[tuple] = []
         links: list[np.ndarray] = []
         held = 0
 
-        def closed() -> pa.RecordBatch:
-            pairs, place, times = np.unique(np.concatenate([np.empty(0, dtype=np.int64), *links]), return_inverse=True, return_counts=True)
-            values = [part << 32 | block, *map(list, zip(*rows)), place, pairs, times]
-            return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(values, schema)], schema=schema)
+        def filled(n: int, **columns) -> pa.RecordBatch:
+            columns["block"] = np.full(n, part << 32 | block)
+            return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type) for f in schema], schema=schema)
+
+        def closed() -> Iterator[pa.RecordBatch]:
+            pairs, place, times = np.unique(np.concatenate(links), return_inverse=True, return_counts=True)
+            doc_ids, n_a, n_b, groups = zip(*rows)
+            ends = np.cumsum([0, *map(len, links)], dtype=np.int32)
+            yield filled(len(rows), doc_id=doc_ids, n_a=n_a, n_b=n_b, groups=groups, links=pa.ListArray.from_arrays(ends, place.astype(np.int32)))
+            first = np.arange(0, len(pairs), SLICE, dtype=np.int32)
+            if len(first):
+                ends = np.append(first, np.int32(len(pairs)))
+                yield filled(len(first), first=first, pairs=pa.ListArray.from_arrays(ends, pairs), times=pa.ListArray.from_arrays(ends, times.astype(np.int32)))
 
         for batch in batches:
             for start in range(0, batch.num_rows, BATCH):
@@ -190,45 +203,45 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, told: Callabl
                 for doc_id, text, a_ids, b_ids in zip(doc_ids, found, both.a.encode([f" {t}" for t in found]), both.b.encode(found)):
                     data = f" {text}".encode()
                     if not text or not both.a.cover(a_ids, data) or not both.b.cover(b_ids, data):
-                        rows.append((doc_id, 0, 0, 0, ""))
-                        continue
-                    a_last, b_last, groups = both.align(a_ids, b_ids)
-                    rows.append((doc_id, len(a_ids), len(b_ids), len(a_last), told(groups)))
-                    links.append(a_last * width + b_last)
-                    held += len(a_last)
+                        rows.append((doc_id, 0, 0, ""))
+                        links.append(np.empty(0, dtype=np.int64))
+                    else:
+                        a_last, b_last, groups = both.align(a_ids, b_ids)
+                        rows.append((doc_id, len(a_ids), len(b_ids), told(groups)))
+                        links.append(a_last * width + b_last)
+                    held += len(links[-1]) + 1
                     if held >= BLOCK_LINKS:
-                        yield closed()
+                        yield from closed()
                         rows, links, held, block = [], [], 0, block + 1
         if rows:
-            yield closed()
+            yield from closed()
 
     width = len(PieceTokens(piece_file).pieces)
     blocks = written(texts(docs).mapInArrow(align, BLOCK_SCHEMA), "aligned")
-    asked = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "times"))).select("block", "pos", "col.pairs", "col.times")
+    asked = (blocks.where("first IS NOT NULL").select("block", "first", F.posexplode(F.arrays_zip("pairs", "times")))
+             .select("block", (F.col("first") + F.col("pos")).alias("place"), "col.pairs", "col.times"))
     counts = written(asked.groupBy("pairs").agg(F.sum("times").alias("n")), "pair-counts")
     # One row per id of B, so never more than its vocabulary.
     highest = counts.groupBy(F.expr(f"pairs % {width}").alias("b")).agg(F.max("n").alias("highest"))
-    judged = counts.join(F.broadcast(highest), F.expr(f"pairs % {width} = b")).select("pairs", F.struct("n", (F.col("n") == F.col("highest")).alias("best")).alias("count"))
-    # A block's answers, in the order of its pairs; there are never more than a block has links.
-    answers = asked.select("block", "pos", "pairs").join(judged, "pairs").groupBy("block").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "count.n", "count.best"))).alias("known")).select("block", "known.n", "known.best")
-
-    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k].values for name in batch.schema.names}
-                sizes, links = row["n_links"].to_numpy(), row["links"].to_numpy()
-                sums = [np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)]
-                if len(links):
-                    sums = [np.concatenate([[0], np.cumsum(row[c].to_numpy(zero_copy_only=False).astype(np.int64)[links])]) for c in ("best", "n")]
-                ends = sizes.cumsum(dtype=np.int64)
-                n_best, count_sum = (s[ends] - s[ends - sizes] for s in sums)
-                n_a, n_b, n_groups = (row[c].to_numpy().astype(np.int64) for c in ("n_a", "n_b", "n_links"))
-                yield pa.RecordBatch.from_arrays(
-                    [row["doc_ids"], *map(pa.array, (n_a, n_b, n_groups, n_groups, n_best, count_sum)), row["groups"], pa.array(n_a + n_b - n_groups)],
-                    names=["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups", "n_overlaps"])
-
-    joined = blocks.select("block", "doc_ids", "n_a", "n_b", "n_links", "groups", "links").join(answers, "block", "left")
-    empty = "coalesce({0}, cast(array() as array<{1}>)) as {0}"
-    return joined.selectExpr("doc_ids", "n_a", "n_b", "n_links", "groups", "links", empty.format("n", "bigint"), empty.format("best", "boolean")).mapInArrow(
+    judged = counts.join(F.broadcast(highest), F.expr(f"pairs % {width} = b")).select("pairs", "n", (F.col("n") == F.col("highest")).alias("best"))
+    answers = asked.select("block", "place", "pairs").join(judged, "pairs").select(F.col("block").alias("asking"), "place", "n", "best")
+
+    def total(block: pa.Table, known: pa.Table) -> pa.Table:
+        """The documents of one block with the sums over their links."""
+        links = block["links"].combine_chunks()
+        sizes, places, order = links.value_lengths().to_numpy().astype(np.int64), links.flatten().to_numpy(), known["place"].to_numpy()
+        ends = sizes.cumsum()
+
+        def summed(column: str) -> np.ndarray:
+            by_place = np.empty(len(order), dtype=np.int64)
+            by_place[order] = known[column].to_numpy()
+            sums = np.concatenate([[0], np.cumsum(by_place[places])])
+            return sums[ends] - sums[ends - sizes]
+
+        n_a, n_b = block["n_a"].to_numpy(), block["n_b"].to_numpy()
+        return pa.table({"doc_id": block["doc_id"], "n_a": n_a, "n_b": n_b, "n_groups": sizes, "n_links": sizes, "n_best": summed("best"),
+                         "count_sum": summed("n"), "groups": block["groups"], "n_overlaps": n_a + n_b - sizes})
+
+    found = blocks.where("first IS NULL").select("block", "doc_id", "n_a", "n_b", "groups", "links")
+    return found.groupBy("block").cogroup(answers.groupBy("asking")).applyInArrow(
         total, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups string, n_overlaps bigint")

@@ -8,6 +8,7 @@ from collections import Counter
 from hypothesis import given
 from hypothesis import strategies as st
 
+from lastmile.llm import alignment
 from lastmile.llm.alignment import aligner, align_tokens, shared_ends
 
 ends = st.sets(st.integers(0, 400), max_size=80).map(sorted)
@@ -50,3 +51,15 @@ def test_alignment_equals_a_plain_comparison(spark):
     got = [tuple(r) for r in align_tokens(docs, *files).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert align_tokens(docs.limit(0), *files).count() == 0
+
+
+def test_no_stored_row_holds_a_whole_block(spark, monkeypatch):
+    stored, write = [], alignment.written
+    monkeypatch.setattr(alignment, "written", lambda df, label: stored.append(write(df, label)) or stored[-1])
+    folder = os.environ["TOKENIZER_DIR"]
+    docs = spark.range(400).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 20), k -> hex(id * 7919 * k)), ' ') AS text").coalesce(1)
+    found = align_tokens(docs, os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    assert found.count() == 400
+    arrays = [f.name for f in stored[0].schema if f.dataType.typeName() == "array"]
+    longest = stored[0].selectExpr(f"max(greatest({', '.join(f'coalesce(size({c}), 0)' for c in arrays)}))").first()[0]
+    assert longest <= 1_024 < stored[0].selectExpr("sum(size(pairs)) FILTER (WHERE pairs IS NOT NULL)").first()[0]
