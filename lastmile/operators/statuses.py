@@ -71,6 +71,11 @@ def accepted_statuses(feed: DataFrame) -> DataFrame:
     return keep_where(status_validate(feed), F.col("reject_reason").isNull(), EVENT_COLUMNS)
 
 
+def rejected_statuses(feed: DataFrame) -> DataFrame:
+    """Posted statuses that are not accepted, with a reason."""
+    return keep_where(status_validate(feed), F.col("reject_reason").isNotNull(), ["recv_id", "received_at", "reject_reason"])
+
+
 def first_status(events: DataFrame) -> DataFrame:
     """The first event by arrival (received_at, recv_id) of every order id."""
     return first_by(events, ["order_id"], list(STATUS_ARRIVAL),

@@ -33,10 +33,7 @@ def _logs(spark: SparkSession, folder: str) -> Logs:
 def run_parcel_batch(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     """Write the parcel table of the whole feed and the quarantined records."""
     feed = read_table(spark, folder, "order_feed")
-    decoded = orders.decode_orders(feed)
-    decoded.where(F.col("reject_reason").isNotNull()).select(
-        "msg_partition", "msg_offset", "msg_ts", "raw_json", "reject_reason").write.mode(
-        "overwrite").parquet(f"{out}/quarantine")
+    orders.rejected_orders(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
     totals = parcels.parcels(feed, read_table(spark, folder, "item_master"))
     totals.write.mode("overwrite").parquet(f"{out}/parcels")
     return {"parcels": f"{out}/parcels", "quarantine": f"{out}/quarantine"}
@@ -185,7 +182,5 @@ def tracking_assign_incremental(spark: SparkSession, folder: str) -> DataFrame:
 def status_ingest_batch(feed: DataFrame, out: str, batch_id: int) -> None:
     """Validate one batch of posted statuses: accepted events go to the
     status log, rejects to the quarantine, both under the batch id."""
-    checked = statuses.status_validate(feed)
-    checked.where(F.col("reject_reason").isNotNull()).select("recv_id", "received_at", "reject_reason") \
-        .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+    statuses.rejected_statuses(feed).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
     statuses.accepted_statuses(feed).write.mode("overwrite").parquet(f"{out}/status_log/batch_id={batch_id}")

@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.operators.common import keep_where
-from lastmile.operators.orders import decode_orders, explode_lines
+from lastmile.operators.orders import decode_orders, explode_lines, rejected_orders
 from lastmile.operators.parcels import (PARCEL_KEY, line_enrich, line_measures, parcel_encode,
                                         parcel_totals)
 from lastmile.sources.tables import append_new, path_kind
 from lastmile.streaming.runner import fan_out, start, write_batch
 
 WATERMARK_DELAY = "2 minutes"
-QUARANTINE_COLUMNS = ["msg_partition", "msg_offset", "msg_ts", "raw_json", "reject_reason"]
 
 
 def parcel_item_quantities(order_stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
@@ -55,12 +54,6 @@ def parcel_messages(order_stream: DataFrame, items: DataFrame,
     return parcel_encode(priced_parcels(parcel_item_quantities(order_stream, delay), items))
 
 
-def rejected_orders(order_stream: DataFrame) -> DataFrame:
-    """Records of the order stream that cannot be decoded, with a reason."""
-    decoded = decode_orders(order_stream)
-    return keep_where(decoded, F.col("reject_reason").isNotNull(), QUARANTINE_COLUMNS)
-
-
 def start_parcel_stream(spark: SparkSession, order_stream: DataFrame, items, out: str,
                         trigger: dict | None = None, tap=None):
     """Start the parcel stream and its quarantine.
