@@ -441,8 +441,7 @@ def order_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     so a change in what producers send shows up the day it starts."""
     from lastmile.functions.time import utc_date
 
-    decoded = orders.decode_orders(_feed(spark, folder))
-    return (decoded.where(F.col("reject_reason").isNotNull())
+    return (orders.rejected_orders(_feed(spark, folder))
             .groupBy(utc_date(F.col("msg_ts")).alias("day"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("n")))
 
@@ -451,8 +450,7 @@ def status_reject_reasons(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected status posts per UTC receipt day and reason."""
     from lastmile.functions.time import utc_date
 
-    checked = statuses.status_validate(_status_feed(spark, folder))
-    return (checked.where(F.col("reject_reason").isNotNull())
+    return (statuses.rejected_statuses(_status_feed(spark, folder))
             .groupBy(utc_date(F.col("received_at")).alias("day"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("n")))
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
-from lastmile.plans import jobs
+from lastmile.plans import jobs, queries
 
 
 def parses(df: DataFrame) -> int:
@@ -37,3 +37,8 @@ def test_status_ingest_reads_rejected_posts_once(spark, data_dir, written, tmp_p
     jobs.status_ingest_batch(spark.read.parquet(f"{data_dir}/odd/status_feed.parquet"), str(tmp_path), 0)
     assert max(written.values()) <= 2
     assert spark.read.parquet(f"{tmp_path}/quarantine").where("reject_reason IS NOT NULL").count() > 0
+
+
+def test_reject_reasons_decode_each_record_once(spark, data_dir):
+    assert parses(queries.order_reject_reasons(spark, f"{data_dir}/odd")) <= 2
+    assert parses(queries.status_reject_reasons(spark, f"{data_dir}/odd")) <= 2
