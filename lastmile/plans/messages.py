@@ -39,9 +39,8 @@ def send_repaired_orders(spark: SparkSession, folder: str, out: str) -> None:
     """Append repaired orders to ``<out>/messages`` and put all other rejected records in ``<out>/quarantine``."""
     feed, place = read_table(spark, folder, "order_feed"), ["msg_partition", "msg_offset"]
     append_new(orders.repaired_orders(feed), f"{out}/messages", place)
-    rejected = orders.decode_orders(feed).where("reject_reason IS NOT NULL").select(*place, "msg_ts", "raw_json", "reject_reason")
     sent = spark.read.parquet(f"{out}/messages").select(*place)
-    rejected.join(sent, place, "left_anti").write.mode("overwrite").parquet(f"{out}/quarantine")
+    orders.rejected_orders(feed).join(sent, place, "left_anti").write.mode("overwrite").parquet(f"{out}/quarantine")
 
 
 def order_repair_job(spark: SparkSession, folder: str) -> DataFrame:

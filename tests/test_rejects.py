@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
-from lastmile.plans import jobs, queries
+from lastmile.plans import jobs, messages, queries
 
 
 def parses(df: DataFrame) -> int:
@@ -42,3 +42,9 @@ def test_status_ingest_reads_rejected_posts_once(spark, data_dir, written, tmp_p
 def test_reject_reasons_decode_each_record_once(spark, data_dir):
     assert parses(queries.order_reject_reasons(spark, f"{data_dir}/odd")) <= 2
     assert parses(queries.status_reject_reasons(spark, f"{data_dir}/odd")) <= 2
+
+
+def test_repair_decodes_remaining_rejects_once(spark, data_dir, written, tmp_path):
+    messages.send_repaired_orders(spark, f"{data_dir}/odd", str(tmp_path))
+    assert written["quarantine"] <= 2 and written["messages"] <= 2
+    assert spark.read.parquet(f"{tmp_path}/quarantine").where("reject_reason IS NOT NULL").count() > 0
