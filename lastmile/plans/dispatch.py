@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lastmile.operators.common import keep_where
 from lastmile.operators.dispatch import carrier_dispatch, http_client
 from lastmile.operators.parcels import PARCEL_KEY, parcel_encode
 from lastmile.operators.tracking import with_accepted
@@ -38,15 +39,15 @@ def dispatch_parcels(parcels: DataFrame, archive: DataFrame, send: Callable[[Dat
     send(parcels).select(*REPLY_COLUMNS, F.current_timestamp().alias("stored_at")).write.mode("append").parquet(f"{out}/replies")
 
     replies = with_accepted(spark.read.parquet(f"{out}/replies"))
-    accepted = replies.where("accepted IS NOT NULL").select(
+    accepted = keep_where(replies, F.col("accepted").isNotNull(), [*PARCEL_KEY, "stored_at", "accepted"]).select(
         *PARCEL_KEY, "stored_at", F.col("accepted.order_id").alias("reply_order_id"), "accepted.tracking_number")
     append_new(accepted, f"{out}/ledger", PARCEL_KEY)
-    append_new(replies.where("accepted IS NULL").drop("accepted"), f"{out}/failures", PARCEL_KEY)
+    append_new(keep_where(replies, F.col("accepted").isNull(), [*REPLY_COLUMNS, "stored_at"]), f"{out}/failures", PARCEL_KEY)
     ledger = spark.read.parquet(f"{out}/ledger")
     last = ledger.groupBy(F.col("reply_order_id").alias("order_id")).agg(
         F.max_by("tracking_number", F.struct("stored_at", "order_ts", "tracking_number")).alias("tracking_number"))
     archive.select("msg_partition", "msg_offset", "order_id").join(last, "order_id", "left").write.mode("overwrite").parquet(f"{out}/order_tracking")
-    known = archive.select(F.col("order_id").alias("reply_order_id"))
+    known = spark.read.parquet(f"{out}/order_tracking").select(F.col("order_id").alias("reply_order_id"))  # each archived order
     ledger.join(known, "reply_order_id", "left_anti").write.mode("overwrite").parquet(f"{out}/unmatched")
 
 

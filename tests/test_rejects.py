@@ -1,4 +1,4 @@
-"""Rejected records are told apart by decoding each record once."""
+"""Jobs decode each record once, also to tell rejected ones apart."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.readwriter import DataFrameWriter
 
+from lastmile.operators.parcels import PARCEL_KEY
 from lastmile.plans import jobs, messages, queries
+from lastmile.plans.dispatch import dispatch_parcels
 
 
 def parses(df: DataFrame) -> int:
@@ -48,3 +50,12 @@ def test_repair_decodes_remaining_rejects_once(spark, data_dir, written, tmp_pat
     messages.send_repaired_orders(spark, f"{data_dir}/odd", str(tmp_path))
     assert written["quarantine"] <= 2 and written["messages"] <= 2
     assert spark.read.parquet(f"{tmp_path}/quarantine").where("reject_reason IS NOT NULL").count() > 0
+
+
+def test_dispatch_decodes_archived_orders_once(spark, data_dir, written, tmp_path):
+    folder = f"{data_dir}/odd"
+    reply = "200 AS status_code", """concat('{"order_id":', order_id, ',"tracking_number":"JVLG0000000002"}') AS body""", "CAST(null AS string) AS error"  # made up for the test
+    dispatch_parcels(queries.parcel_totals(spark, folder), queries.order_decode(spark, folder),
+                     lambda parcels: parcels.selectExpr(*PARCEL_KEY, *reply), str(tmp_path))
+    assert written["order_tracking"] == 2 and written["unmatched"] == 0
+    assert spark.read.parquet(f"{tmp_path}/unmatched").isEmpty() and not spark.read.parquet(f"{tmp_path}/ledger").isEmpty()
