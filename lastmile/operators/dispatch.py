@@ -14,6 +14,7 @@ modules so Spark ships it by value.
 from __future__ import annotations
 
 import time
+from collections import deque
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
@@ -76,9 +77,21 @@ def carrier_dispatch(messages: DataFrame, client_factory: Callable[[], Post], pa
             elapsed = int((time.monotonic() - start) * 1000) if code is not None else None
             return key, sent, code, body, error, elapsed
 
+        def work(todo: deque, rows: list) -> None:
+            """Make calls until none is left; each of the pool's threads runs this once for a batch."""
+            while todo:
+                try:
+                    k, key, value = todo.popleft()
+                except IndexError:  # another thread took the last one
+                    return
+                rows[k] = call(key, value)
+
         with ThreadPoolExecutor(in_flight) as pool:
             for pdf in batches:
-                rows = list(pool.map(call, pdf["key"], pdf["value"]))
+                rows = [None] * len(pdf)
+                todo = deque(zip(range(len(pdf)), pdf["key"], pdf["value"]))
+                for thread in [pool.submit(work, todo, rows) for _ in range(in_flight)]:
+                    thread.result()
                 out = pd.DataFrame(rows, columns=["order_ref", "sent_at", "status_code", "body", "error", "elapsed_ms"])
                 out = out.astype({"status_code": "Int32", "elapsed_ms": "Int32"})
                 yield pd.concat([pdf[keep], out], axis=1)
