@@ -154,40 +154,34 @@ def merge_increment(records: DataFrame, new_ledger: DataFrame, ledger_all: DataF
     the report whose current version is ``held``. ``ledger_all`` and ``events_all``
     hold everything received so far and are only read for the orders inserted now.
     Returns the number of inserted orders and of rewritten dates."""
-    firsts = first_orders(records).persist()
+    ids = records.select("order_id")
+    first_new = first_orders(records).join(held.dates_of(ids), "order_id", "left_anti")
+    inserted = report_rows(
+        first_new,
+        ledger_all.join(ids, "order_id", "left_semi"),
+        events_all.join(ids, "order_id", "left_semi"),
+    ).withColumn("order_date", utc_date(F.col("order_timestamp"))).select(*REPORT_FIELDS)
+
     newer_tracking = latest_tracking(new_ledger).withColumnRenamed("tracking_number", "_tn")
     first_new_status = first_status(new_events).select("order_id", F.col("status").alias("_st"), F.col("status_date").alias("_sd"))
-    updates = newer_tracking.join(first_new_status, "order_id", "full").persist()
-    inserted = changed = None
-    try:
-        first_new = firsts.join(held.dates_of(firsts.select("order_id")), "order_id", "left_anti")
-        new_ids = first_new.select("order_id")
-        inserted = report_rows(
-            first_new,
-            ledger_all.join(new_ids, "order_id", "left_semi"),
-            events_all.join(new_ids, "order_id", "left_semi"),
-        ).withColumn("order_date", utc_date(F.col("order_timestamp"))).select(*REPORT_FIELDS).persist()
-
-        # One row per day, here and below, so the lists are bounded by the days of history.
-        touched_dates = {r[0] for r in held.dates_of(updates.select("order_id")).select("order_date").distinct().collect()}
-        tracking_changes = F.col("_tn").isNotNull() & ~F.col("_tn").eqNullSafe(F.col("tracking_number"))
-        status_changes = F.col("status").isNull() & F.col("_st").isNotNull()
-        changed = held.read(touched_dates).join(updates, "order_id").where(tracking_changes | status_changes).select(
-            "order_id", "zipcode", "items", "order_timestamp",
-            F.coalesce("_tn", "tracking_number").alias("tracking_number"),
-            F.when(F.col("status").isNull(), F.col("_st")).otherwise(F.col("status")).alias("status"),
-            F.when(F.col("status").isNull(), F.col("_sd")).otherwise(F.col("status_date")).alias("status_date"),
-            "line_count", "order_date").persist()
-
-        counts = inserted.select("order_date", F.lit(1).alias("n")).unionByName(changed.select("order_date", F.lit(0).alias("n")))
-        by_date = {r.order_date: r.n for r in counts.groupBy("order_date").agg(F.sum("n").alias("n")).collect()}
-        if by_date:
-            publish(held, inserted, changed, list(by_date))
-    finally:
-        for df in (firsts, updates, inserted, changed):
-            if df is not None:
-                df.unpersist()
-    return sum(by_date.values()), len(by_date)
+    updates = newer_tracking.join(first_new_status, "order_id", "full")
+    touched = held.dates_of(new_ledger.select("order_id").unionByName(new_events.select("order_id")))
+    # One row per day, so the list is bounded by the days of history.
+    touched_dates = {r[0] for r in touched.select("order_date").distinct().collect()}
+    tracking_changes = F.col("_tn").isNotNull() & ~F.col("_tn").eqNullSafe(F.col("tracking_number"))
+    status_changes = F.col("status").isNull() & F.col("_st").isNotNull()
+    changed = held.read(touched_dates).join(updates, "order_id").where(tracking_changes | status_changes).select(
+        "order_id", "zipcode", "items", "order_timestamp",
+        F.coalesce("_tn", "tracking_number").alias("tracking_number"),
+        F.when(F.col("status").isNull(), F.col("_st")).otherwise(F.col("status")).alias("status"),
+        F.when(F.col("status").isNull(), F.col("_sd")).otherwise(F.col("status_date")).alias("status_date"),
+        "line_count", "order_date")
+
+    version = publish(held, inserted, changed)
+    if version is held:
+        return 0, 0
+    rewritten = [date for date, part in version.parts.items() if part != held.parts.get(date)]
+    return version.changes().where(F.col("change") == "insert").count(), len(rewritten)
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:

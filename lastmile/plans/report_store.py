@@ -57,7 +57,7 @@ class ReportVersion:
         return self.spark.read.schema(CHANGE_SCHEMA).parquet(f"{self.path}/{self.change}")
 
     def dates_of(self, order_ids: DataFrame) -> DataFrame:
-        """``order_id`` and ``order_date`` of those of the distinct ``order_ids`` that the report holds."""
+        """``order_id`` and ``order_date`` of those of the ``order_ids``, repeated or not, that the report holds."""
         bounds = order_ids.agg(F.min("order_id"), F.max("order_id")).first() if self.index else (None, None)
         if bounds[0] is None:
             return self.spark.createDataFrame([], INDEX_SCHEMA)
@@ -77,29 +77,35 @@ def current_version(spark: SparkSession, path: str) -> ReportVersion:
     return ReportVersion(spark, path, max(done), {r.order_date: r.part for r in rows if r.kind == "orders"}, parts["index"], *parts["change"])
 
 
-def publish(held: ReportVersion, inserted: DataFrame, updated: DataFrame, dates: list) -> ReportVersion:
-    """A new version with the orders ``inserted`` and the new rows of those ``updated``.
+def publish(held: ReportVersion, inserted: DataFrame, updated: DataFrame, dates: list | None = None) -> ReportVersion:
+    """A new version with the orders ``inserted`` and the new rows of those ``updated``; ``held`` itself when there are none.
 
-    ``dates`` are the order dates of both; only these are written anew. Of two writers that start from the same version, the second to finish raises an error
-    and changes nothing.
+    ``dates`` are the order dates of both, looked up when not given; only these are written anew. Both frames are
+    computed once, for the table of changes; everything else reads that table. Of two writers that start
+    from the same version, the second to finish raises an error and changes nothing.
     """
     spark, path = held.spark, held.path
     run = uuid.uuid4().hex[:12]
-    kept = held.read(dates).join(updated.select("order_id"), "order_id", "left_anti")
-    orders = kept.unionByName(updated).unionByName(inserted)
+    (inserted.withColumn("change", F.lit("insert")).unionByName(updated.withColumn("change", F.lit("update")))
+     .write.parquet(f"{path}/changes/{run}"))
+    changes = ReportVersion(spark, path, change=f"changes/{run}").changes()
+    if dates is None:  # one row per day of history
+        dates = [r[0] for r in changes.select("order_date").distinct().collect()]
+    if not dates:
+        return held
+    replaced = changes.where(F.col("change") == "update").select("order_id")
+    orders = held.read(dates).join(replaced, "order_id", "left_anti").unionByName(changes.drop("change"))
     # Rebalancing gathers each date into few files and still splits a date that holds many of the orders.
     (orders.withColumn("day", F.col("order_date")).hint("rebalance", "day")
      .write.partitionBy("day").parquet(f"{path}/orders/{run}"))
     # A date without any order left has no folder.
     parts = {d: p for d, p in held.parts.items() if d not in dates} | {
         d: f"orders/{run}/day={d}" for d in dates if path_kind(spark, f"{path}/orders/{run}/day={d}")}
-    index, entries = held.index, inserted.select("order_id", "order_date")
+    index, entries = held.index, changes.where(F.col("change") == "insert").select("order_id", "order_date")
     if len(index) >= INDEX_PARTS:
         entries = entries.unionByName(spark.read.schema(INDEX_SCHEMA).parquet(*[f"{path}/{part}" for part in index]))
         index = []
     entries.sort("order_id").write.parquet(f"{path}/index/{run}")
-    change = inserted.withColumn("change", F.lit("insert")).unionByName(updated.withColumn("change", F.lit("update")))
-    change.write.parquet(f"{path}/changes/{run}")
     version = ReportVersion(spark, path, held.number + 1, parts, [*index, f"index/{run}"], f"changes/{run}")
     rows = [*[("orders", date, part) for date, part in parts.items()], *[("index", None, part) for part in version.index], ("change", None, version.change)]
     spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(f"{path}/versions/v={version.number}")

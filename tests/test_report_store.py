@@ -70,3 +70,16 @@ def test_changes_in_order_end_with_the_report(spark, data_dir):
     assert rows(last.collect()) == rows(queries.analytics_report(spark, folder).collect())
     assert changes.groupBy("order_id").agg(F.count_if(F.col("change") == "insert").alias("n")).where("n <> 1").isEmpty()
     assert changes.where("change = 'update'").count() > 0
+
+
+def test_a_version_computes_its_rows_once(spark, report):
+    held, seen = current_version(spark, report), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    one = held.read([day(0).date()]).where("order_id = 5").mapInPandas(counted, REPORT_SCHEMA)
+    publish(held, spark.createDataFrame([], REPORT_SCHEMA), one, [day(0).date()])
+    assert seen.value == 1
