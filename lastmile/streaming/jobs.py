@@ -16,11 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from lastmile.operators import orders, statuses
 from lastmile.operators.common import ORDER_ARRIVAL, keep_where
 from lastmile.operators.history import DELAY_SECONDS, judged_lateness
+from lastmile.operators.tracking import accepted_responses
 from lastmile.plans.jobs import ARCHIVE_COLUMNS, status_ingest_batch
 from lastmile.plans.refresh import merge_increment, read_report
 from lastmile.plans.report_store import current_version
+from lastmile.schemas import TABLE_SCHEMAS
 from lastmile.session import run_folder
-from lastmile.sources.tables import read_table, stream_table
+from lastmile.sources.tables import own_folder, path_kind, read_table, stream_table
 from lastmile.streaming.parcels import WATERMARK_DELAY, flush_parcels, start_parcel_stream
 from lastmile.streaming.runner import run_to_end, start, write_batch
 
@@ -187,47 +189,42 @@ def report_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     are appended to the parsed tracking ledger and status log under the
     batch id (a replayed batch overwrites its own part); orders inserted now
     look back into those parsed logs. Rejected orders and statuses go to
-    the quarantine."""
-    from lastmile.operators.tracking import accepted_responses
-
+    the quarantine. What several steps need is staged in files, which are
+    read in splits of bounded size, however large the batch is."""
     spark = batch.sparkSession
-    batch.persist()
-    try:
-        feed = batch.where(F.col("source") == "order_feed").select(
-            "msg_partition", "msg_offset", "msg_ts", "msg_key", "msg_value")
-        replies = batch.where(F.col("source") == "carrier_replies").select(
-            "reply_id", "sent_at", "order_ref", "status_code", "body", "error", "elapsed_ms")
-        posts = batch.where(F.col("source") == "status_feed").select(
-            "recv_id", "received_at", "endpoint", "body")
-        write_batch(accepted_responses(replies), f"{out}/tracking_ledger", batch_id)
-        checked = statuses.status_validate(posts).persist()
-        try:
-            write_batch(checked.where(F.col("reject_reason").isNull()).select(*statuses.EVENT_COLUMNS),
-                        f"{out}/status_log", batch_id)
-            write_batch(checked.where(F.col("reject_reason").isNotNull()).select("recv_id", "reject_reason"),
-                        f"{out}/quarantine/statuses", batch_id)
-        finally:
-            checked.unpersist()
-        decoded = orders.decode_orders(feed).persist()
-        try:
-            write_batch(decoded.where(F.col("reject_reason").isNotNull()).select(
-                "msg_partition", "msg_offset", "reject_reason"), f"{out}/quarantine/orders", batch_id)
-            records = keep_where(decoded, F.col("valid"),
-                                 ["msg_partition", "msg_offset", "msg_ts", "order_id", "zipcode", "items",
-                                  "order_ts", "line_count"])
-
-            def parsed(name: str, only_this: bool) -> DataFrame:
-                df = spark.read.parquet(f"{out}/{name}")
-                keep = F.col("batch_id") == batch_id if only_this else F.col("batch_id") <= batch_id
-                return df.where(keep).drop("batch_id")
-
-            merge_increment(records, parsed("tracking_ledger", True), parsed("tracking_ledger", False),
-                            parsed("status_log", True), parsed("status_log", False),
-                            current_version(spark, f"{out}/report"))
-        finally:
-            decoded.unpersist()
-    finally:
-        batch.unpersist()
+    with own_folder(spark, f"{out}/staged") as staged:
+        batch.write.partitionBy("source").parquet(f"{staged}/rows")
+
+        def received(name: str) -> DataFrame:
+            path = f"{staged}/rows/source={name}"
+            reader = spark.read.schema(TABLE_SCHEMAS[name])
+            return reader.parquet(path) if path_kind(spark, path) else spark.createDataFrame([], TABLE_SCHEMAS[name])
+
+        def stage(df: DataFrame, name: str) -> DataFrame:
+            df.write.parquet(f"{staged}/{name}")
+            return spark.read.schema(df.schema).parquet(f"{staged}/{name}")
+
+        write_batch(accepted_responses(received("carrier_replies")), f"{out}/tracking_ledger", batch_id)
+        checked = stage(statuses.status_validate(received("status_feed")), "statuses")
+        write_batch(checked.where(F.col("reject_reason").isNull()).select(*statuses.EVENT_COLUMNS),
+                    f"{out}/status_log", batch_id)
+        write_batch(checked.where(F.col("reject_reason").isNotNull()).select("recv_id", "reject_reason"),
+                    f"{out}/quarantine/statuses", batch_id)
+        decoded = stage(orders.decode_orders(received("order_feed")).select(
+            "msg_partition", "msg_offset", "msg_ts", "order_id", "zipcode", "items", "order_ts", "line_count",
+            "reject_reason"), "orders")
+        write_batch(decoded.where(F.col("reject_reason").isNotNull()).select(
+            "msg_partition", "msg_offset", "reject_reason"), f"{out}/quarantine/orders", batch_id)
+
+        def parsed(name: str, only_this: bool) -> DataFrame:
+            df = spark.read.parquet(f"{out}/{name}")
+            keep = F.col("batch_id") == batch_id if only_this else F.col("batch_id") <= batch_id
+            return df.where(keep).drop("batch_id")
+
+        merge_increment(decoded.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+                        parsed("tracking_ledger", True), parsed("tracking_ledger", False),
+                        parsed("status_log", True), parsed("status_log", False),
+                        current_version(spark, f"{out}/report"))
 
 
 def refresh_from_streams(spark: SparkSession, folder: str, out: str, trigger: dict | None = None) -> StreamingQuery:

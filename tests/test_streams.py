@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from lastmile.plans.refresh import read_report
 from lastmile.schemas import ITEM_MASTER, ORDER_FEED
-from lastmile.streaming.jobs import report_batch
+from lastmile.session import run_folder
+from lastmile.sources.tables import children
+from lastmile.streaming.jobs import refresh_from_streams, report_batch
 from lastmile.streaming.parcels import flush_parcels, start_parcel_stream
 from lastmile.streaming.runner import fan_out, run_to_end, start
 
@@ -160,3 +162,14 @@ def test_counts_cover_more_batches_than_a_query_remembers(spark):
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert totals == {"rows_dropped_by_watermark": 3, "rows_read": 5}
+
+
+def test_the_streamed_report_caches_no_batch_and_leaves_no_staged_rows(spark, data_dir, monkeypatch):
+    def persist(self, *args):
+        raise AssertionError("a cached partition holds a whole split of the logs, unpacked")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    out = run_folder(spark, "test-staged")
+    run_to_end(refresh_from_streams(spark, f"{data_dir}/sf0.001", out))
+    assert read_report(spark, f"{out}/report").count() > 1000
+    assert children(spark, f"{out}/staged") == []
