@@ -22,7 +22,7 @@ MAX_STATUS_CHARS = 20
 EVENT_COLUMNS = ["recv_id", "received_at", "order_id", "tracking_number", "status", "status_date"]
 
 
-def status_validate(feed: DataFrame) -> DataFrame:
+def status_validate(feed: DataFrame, dealt: bool = False) -> DataFrame:
     """Every posted status with its typed fields, or a reject reason.
 
     Accepted: posted to the status endpoint; the body is a JSON object with
@@ -31,7 +31,7 @@ def status_validate(feed: DataFrame) -> DataFrame:
     of at most 20 characters and ``status_time`` a wire time, renamed
     ``status_date``.
     """
-    parsed = spread(feed).select("recv_id", "received_at", "endpoint", J.parse(F.col("body")).alias("_v"))
+    parsed = spread(feed, dealt).select("recv_id", "received_at", "endpoint", J.parse(F.col("body")).alias("_v"))
     v = F.col("_v")
     oid, tn, st, tm = (J.field(v, "order_id"), J.field(v, "tracking_number"),
                        J.field(v, "status"), J.field(v, "status_time"))
@@ -66,9 +66,9 @@ def status_validate(feed: DataFrame) -> DataFrame:
         "reject_reason")
 
 
-def accepted_statuses(feed: DataFrame) -> DataFrame:
+def accepted_statuses(feed: DataFrame, dealt: bool = False) -> DataFrame:
     """Accepted status events with their arrival time."""
-    return keep_where(status_validate(feed), F.col("reject_reason").isNull(), EVENT_COLUMNS)
+    return keep_where(status_validate(feed, dealt), F.col("reject_reason").isNull(), EVENT_COLUMNS)
 
 
 def rejected_statuses(feed: DataFrame) -> DataFrame:

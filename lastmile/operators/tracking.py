@@ -41,10 +41,10 @@ def with_accepted(replies: DataFrame) -> DataFrame:
     return typed.withColumn("accepted", F.when(whole, F.col("accepted")))
 
 
-def accepted_responses(replies: DataFrame) -> DataFrame:
+def accepted_responses(replies: DataFrame, dealt: bool = False) -> DataFrame:
     """HTTP 200 replies whose body holds an integer order_id and a string
     tracking_number; both come from the body."""
-    ok = spread(replies.where(F.col("status_code") == 200)).select("reply_id", "sent_at", "status_code", "body")
+    ok = spread(replies.where(F.col("status_code") == 200), dealt).select("reply_id", "sent_at", "status_code", "body")
     typed = with_accepted(ok).select("reply_id", "sent_at", "accepted.*")
     return keep_where(typed, F.col("order_id").isNotNull() & F.col("tracking_number").isNotNull(),
                       LEDGER_COLUMNS)

@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lastmile.functions.time import utc_date
+from lastmile.operators.common import ORDER_ARRIVAL, REPLY_ARRIVAL, STATUS_ARRIVAL, deal_out
 from lastmile.operators.orders import first_orders, valid_orders
 from lastmile.operators.statuses import accepted_statuses, first_status
 from lastmile.operators.tracking import accepted_responses, latest_tracking
@@ -113,14 +114,14 @@ def refresh_report(spark: SparkSession, logs: Logs, report_path: str, cursor_pat
     """
     root = state_root or os.path.dirname(report_path.rstrip("/"))
     cursors = read_cursors(spark, cursor_path)
-    sources = {ORDERS_LOG: (logs.order_feed, "msg_ts", valid_orders, "order_log"),
-               TRACKING_LOG: (logs.carrier_replies, "sent_at", accepted_responses, "tracking_ledger"),
-               STATUS_LOG: (logs.status_feed, "received_at", accepted_statuses, "status_log")}
+    sources = {ORDERS_LOG: (logs.order_feed, ORDER_ARRIVAL, valid_orders, "order_log"),
+               TRACKING_LOG: (logs.carrier_replies, REPLY_ARRIVAL, accepted_responses, "tracking_ledger"),
+               STATUS_LOG: (logs.status_feed, STATUS_ARRIVAL, accepted_statuses, "status_log")}
     read, new = {}, {}
-    for name, (raw, arrival, parse, folder) in sources.items():
+    for name, (raw, (arrival, *keys), parse, folder) in sources.items():
         rows, seen = _watched(raw.where(_window(arrival, cursors.get(name), upto)), arrival)
         window = f"{root}/{folder}/sync={_sync_key(cursors.get(name))}"
-        parse(rows).write.mode("overwrite").parquet(window)
+        parse(deal_out(rows, keys), dealt=True).write.mode("overwrite").parquet(window)
         read[name], new[name] = _counted(seen), spark.read.parquet(window)
 
     records = new[ORDERS_LOG]

@@ -9,9 +9,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lastmile.plans import jobs, queries
-from lastmile.plans.refresh import merge_increment, read_report
+from lastmile.plans.refresh import Logs, merge_increment, read_report, refresh_report
 from lastmile.plans.report_store import REPORT_SCHEMA, current_version, publish
-from lastmile.schemas import REPORT_COLUMNS
+from lastmile.schemas import REPORT_COLUMNS, TABLE_SCHEMAS
 from lastmile.session import run_folder
 from tests.compare import rows
 
@@ -83,3 +83,15 @@ def test_a_version_computes_its_rows_once(spark, report):
     one = held.read([day(0).date()]).where("order_id = 5").mapInPandas(counted, REPORT_SCHEMA)
     publish(held, spark.createDataFrame([], REPORT_SCHEMA), one, [day(0).date()])
     assert seen.value == 1
+
+
+def test_a_window_that_lies_in_one_file_is_parsed_in_shares(spark):
+    out = run_folder(spark, "test-shares")
+    message = F.format_string('{"order_id": %d, "zipcode": "1234AA", "item_id": [], "timestamp": "2024-01-01T00:00:00"}', "id")
+    feed = spark.range(0, 8000, 1, 8).select(
+        F.lit(0).alias("msg_partition"), F.col("id").alias("msg_offset"), F.timestamp_seconds("id").alias("msg_ts"),
+        F.lit(None).cast("binary").alias("msg_key"), F.encode(message, "UTF-8").alias("msg_value"))
+    nothing = [spark.createDataFrame([], TABLE_SCHEMAS[name]) for name in ("carrier_replies", "status_feed")]
+    result = refresh_report(spark, Logs(feed, *nothing), f"{out}/report", f"{out}/cursors", upto=dt.datetime.fromtimestamp(999, UTC))
+    assert (result.orders_read, result.inserted) == (1000, 1000)
+    assert spark.read.parquet(f"{out}/order_log").select(F.input_file_name()).distinct().count() > 1
