@@ -34,13 +34,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 % of its runs of five words.
+    """Of each group that shares 80 % of its runs of five words, the document with the smallest id.
 
     Rows are numbered for this, so those with null or repeated ids are told apart
     too. Rows without any word all stay.
     """
     numbered = written(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
-    copies = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words=5, percent=80).where("not kept").select(F.col("doc_id").alias("row"))
+    found = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words=5, percent=80)
+    groups = written(found.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row"), "groups")
+    # Row numbers follow the layout of the files, so they only decide between equal ids.
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("missing"), "doc_id", "row")).alias("first")).select("first.row")
+    copies = groups.select("row").join(first, "row", "left_anti")
     return numbered.join(copies, "row", "left_anti").select("doc.*")
 
 
